@@ -17,7 +17,12 @@ from boxtally.functions import text as T
 from boxtally.operators.equations import text_status
 from boxtally.profiles import MAPPING_DIMENSIONS
 
-MAPPING_COLUMNS = MAPPING_DIMENSIONS + ("form_name", "form_version")
+# Mapping table columns in table order, and the order nested box listings sort by.
+MAPPING_COLUMNS = (
+    "boxc", "table_c", "row_map", "col", "z", "met", "cud", "tya",
+    "mcy", "bas", "cps", "rcp", "rpr", "mcb", "form_name", "form_version",
+)
+LISTING_FIELDS = MAPPING_COLUMNS[:14]
 EVALUATED = ("ok", "partial")
 
 
@@ -106,10 +111,10 @@ def box_dimension_listing(current: DataFrame, mapping: DataFrame) -> DataFrame:
     """Mapping rows of each equation's boxes nested under its name, sorted."""
     rows = resolve_box_codes(current, mapping)
     nested = rows.groupBy("aggregate_name").agg(
-        F.array_sort(F.collect_list(F.struct(*MAPPING_DIMENSIONS))).alias("boxes")
+        F.array_sort(F.collect_list(F.struct(*LISTING_FIELDS))).alias("boxes")
     )
     empty = F.array().cast(
-        "array<struct<" + ",".join(f"{c}:string" for c in MAPPING_DIMENSIONS) + ">>"
+        "array<struct<" + ",".join(f"{c}:string" for c in LISTING_FIELDS) + ">>"
     )
     return current.select("aggregate_name").join(nested, "aggregate_name", "left").select(
         "aggregate_name", F.coalesce("boxes", empty).alias("boxes")

@@ -13,7 +13,7 @@ from boxtally.operators import medium as D
 from boxtally.operators import resolution as R
 from boxtally.operators import signatures as S
 from boxtally.operators.equations import current_equations
-from boxtally.operators.registry import latest_definitions
+from boxtally.operators import registry as G
 from boxtally.profiles import FULL, TEMPLATE
 from boxtally.sources.tables import read_table
 
@@ -139,7 +139,7 @@ def medium_aggregate_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def registry_aggregate_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """The latest registered equation of every aggregate, evaluated on the facts."""
-    latest = latest_definitions(_t(spark, base_dir, "registry"))
+    latest = G.latest_definitions(_t(spark, base_dir, "registry"))
     current = latest.select("aggregate_name", F.col("equation.original_equation").alias("equation"))
     values = M.aggregate_values(current, _t(spark, base_dir, "box_mapping"), _t(spark, base_dir, "positions"), FULL)
     return latest.select("aggregate_name", "batch_id").join(values, "aggregate_name").select(

@@ -87,12 +87,34 @@ def evaluated(table: DataFrame) -> DataFrame:
     return table.where(F.col("status").isin(*EVALUATED))
 
 
-def fact_cells(positions: DataFrame, profile: Profile, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Positions summed per distinct combination of compared dimensions and keys."""
-    group = list(profile.dimensions)
+def admitting_scopes(bank_groups: DataFrame) -> DataFrame:
+    """(bank_group, scopes): the bank-group scopes that admit each member.
+
+    Built from the fixed membership list, so it is a handful of rows.
+    """
+    return bank_groups.groupBy(F.col("member").alias("bank_group")).agg(
+        F.array_sort(F.collect_set("group_name")).alias("_scopes")
+    )
+
+
+def with_scopes(facts: DataFrame, bank_groups: DataFrame) -> DataFrame:
+    """Adds ``_scopes`` to each fact: the scopes admitting its bank group ([] if none)."""
+    joined = facts.join(F.broadcast(admitting_scopes(bank_groups)), "bank_group", "left")
+    return joined.withColumn("_scopes", F.coalesce("_scopes", F.array().cast("array<string>")))
+
+
+def fact_cells(positions: DataFrame, profile: Profile, keys: tuple[str, ...] = (),
+               bank_groups: DataFrame | None = None) -> DataFrame:
+    """Positions summed per distinct combination of compared dimensions and keys.
+
+    For scoped profiles a cell keeps only the scopes admitting its bank group,
+    not the bank group itself, so bank groups with the same admissions share
+    a cell.
+    """
+    group = list(profile.dimensions) + [k for k in keys if k not in profile.dimensions]
     if profile.bank_scope:
-        group.append("bank_group")
-    group += [k for k in keys if k not in group]
+        positions = with_scopes(positions, bank_groups)
+        group.append("_scopes")
     return positions.groupBy(*group).agg(
         F.sum(AMOUNT).alias("amount"), F.count(F.lit(1)).alias("n_rows")
     )
@@ -102,19 +124,24 @@ def match_signatures(facts: DataFrame, signature_rows: DataFrame, profile: Profi
     """Pairs (aggregate_name, fact row) where the fact lies inside the signature.
 
     ``facts`` are cells or raw positions carrying the profile's dimensions (and
-    bank_group for scoped profiles); they are returned with their own values.
+    ``_scopes`` for scoped profiles); they are returned with their own values.
     NULL never matches and an empty set matches nothing.
     """
     f = facts.select(
         *facts.columns, *[dimension_value(d, profile).alias(f"_m_{d}") for d in profile.dimensions]
     ).alias("f")
-    extra = ["scope", "members"] if profile.bank_scope else []
+    extra = ["scope"] if profile.bank_scope else []
     s = signature_rows.select(
         "aggregate_name", *[F.col(d).alias(f"_s_{d}") for d in profile.dimensions], *extra
     )
     for a in profile.anchors:
         s = s.withColumn(f"_a_{a}", F.explode(f"_s_{a}"))
-    s = s.alias("s")
+    # The exploded signatures are derived from the small equation table, so
+    # adaptive execution would pack them into one task; they are spread evenly
+    # (round robin, so a popular anchor value is not sent to one task) because
+    # every row fans out into many candidate cells.
+    partitions = int(signature_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    s = s.repartition(partitions).alias("s")
     keys = [F.col(f"f._m_{a}") == F.col(f"s._a_{a}") for a in profile.anchors]
     residual = [
         F.array_contains(F.col(f"s._s_{d}"), F.col(f"f._m_{d}"))
@@ -122,7 +149,7 @@ def match_signatures(facts: DataFrame, signature_rows: DataFrame, profile: Profi
     ]
     if profile.bank_scope:
         residual.append(
-            F.col("s.scope").isNull() | F.array_contains(F.col("s.members"), F.col("f.bank_group"))
+            F.col("s.scope").isNull() | F.array_contains(F.col("f._scopes"), F.col("s.scope"))
         )
     joined = f.join(s, reduce(and_, keys + residual), "inner")
     return joined.select(F.col("s.aggregate_name").alias("aggregate_name"),
@@ -132,7 +159,7 @@ def match_signatures(facts: DataFrame, signature_rows: DataFrame, profile: Profi
 def matched_cells(current: DataFrame, mapping: DataFrame, positions: DataFrame, profile: Profile,
                   bank_groups: DataFrame | None = None, keys: tuple[str, ...] = ()) -> DataFrame:
     table = signature_table(current, mapping, profile, bank_groups)
-    return match_signatures(fact_cells(positions, profile, keys), evaluated(table), profile)
+    return match_signatures(fact_cells(positions, profile, keys, bank_groups), evaluated(table), profile)
 
 
 def aggregate_values(current: DataFrame, mapping: DataFrame, positions: DataFrame, profile: Profile,
@@ -143,7 +170,7 @@ def aggregate_values(current: DataFrame, mapping: DataFrame, positions: DataFram
     counted; NULL when nothing matches or the status is not ok/partial.
     """
     table = signature_table(current, mapping, profile, bank_groups)
-    matched = match_signatures(fact_cells(positions, profile), evaluated(table), profile)
+    matched = match_signatures(fact_cells(positions, profile, bank_groups=bank_groups), evaluated(table), profile)
     sums = matched.groupBy("aggregate_name").agg(
         F.sum("amount").alias("value"), F.sum("n_rows").alias("n_matched")
     )
@@ -161,13 +188,28 @@ def aggregate_values(current: DataFrame, mapping: DataFrame, positions: DataFram
 
 def aggregate_matches(current: DataFrame, mapping: DataFrame, positions: DataFrame, profile: Profile,
                       bank_groups: DataFrame | None = None) -> DataFrame:
-    """Every (evaluated aggregate, matching position row), repeats kept."""
+    """Every (evaluated aggregate, matching position row), repeats kept.
+
+    Signatures are tested once per distinct cell (the compared dimensions, and
+    the bank group for scoped profiles), not once per position; the positions
+    then meet the matched (cell, aggregate) pairs in a plain equi-join.  The
+    output itself is as large as the matches, so that join streams the
+    positions and never evaluates a signature per row.
+    """
     table = signature_table(current, mapping, profile, bank_groups)
+    keys = list(profile.dimensions) + (["bank_group"] if profile.bank_scope else [])
+    cells = positions.select(*keys).distinct()
+    if profile.bank_scope:
+        cells = with_scopes(cells, bank_groups)
+    pairs = match_signatures(cells, evaluated(table), profile).alias("c")
     wanted = ["position_id", "loaded_at", "boxc", "bank_group", AMOUNT]
-    needed = list(dict.fromkeys(wanted + list(profile.dimensions)))
-    rows = positions.select(*needed)
-    matched = match_signatures(rows, evaluated(table), profile)
-    return matched.select("aggregate_name", *wanted)
+    rows = positions.select(*dict.fromkeys(wanted + keys)).alias("p")
+    on = [
+        F.col(f"p.{k}").eqNullSafe(F.col(f"c.{k}")) if k == "bank_group" else F.col(f"p.{k}") == F.col(f"c.{k}")
+        for k in keys
+    ]
+    joined = rows.join(pairs, reduce(and_, on), "inner")
+    return joined.select(F.col("c.aggregate_name").alias("aggregate_name"), *[F.col(f"p.{c}") for c in wanted])
 
 
 def values_by_key(current: DataFrame, mapping: DataFrame, positions: DataFrame, key: str) -> DataFrame:

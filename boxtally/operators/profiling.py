@@ -80,11 +80,16 @@ def label_variants(mapping: DataFrame, positions: DataFrame) -> DataFrame:
 def approx_dimension_cardinality(positions: DataFrame) -> DataFrame:
     """Estimated distinct values per (form table, fact column), from HLL sketches.
 
-    One aggregation over the facts computes every column's sketch per table_c;
-    only the small per-table result is unpivoted.
+    Each row is unpivoted into (table_c, dimension, value) inside the scan
+    stage and one sketch is kept per (table_c, dimension); only sketches are
+    shuffled.  One narrow sketch per group plans far better than fifteen wide
+    sketches in one aggregation buffer.
     """
-    sketches = positions.groupBy("table_c").agg(
-        *[F.approx_count_distinct(c, SKETCH_RSD).alias(c) for c in FACT_PROFILE_COLUMNS]
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("dimension"), F.col(c).alias("value")) for c in FACT_PROFILE_COLUMNS
+    ])).alias("p")
+    long = positions.select("table_c", pairs).select("table_c", "p.dimension", "p.value")
+    counts = long.groupBy("table_c", "dimension").agg(
+        F.approx_count_distinct("value", SKETCH_RSD).cast("bigint").alias("approx_distinct")
     )
-    long = sketches.unpivot("table_c", list(FACT_PROFILE_COLUMNS), "dimension", "approx_distinct")
-    return long.select("table_c", "dimension", F.col("approx_distinct").cast("bigint").alias("approx_distinct"))
+    return counts.select("table_c", "dimension", "approx_distinct")

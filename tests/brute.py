@@ -109,3 +109,112 @@ def evaluate(equations, mapping, positions, profile="full", bank_groups=()):
                 hit = True
         out[name] = (total if hit else None, st)
     return out
+
+
+TERM = re.compile(r"([+-]?)\s*(" + WIDE.pattern + r")")
+SUM = WIDE.pattern + r"(?:\s*[+-]\s*" + WIDE.pattern + r")*"
+
+
+def medium_factors(text):
+    """[(role, group, [(sign, code)])] for an accepted text, or None.
+
+    Written as a small recursive-descent reader, independent of the regular
+    expressions the library uses.
+    """
+    if text is None:
+        return None
+    s = clean(text)
+    if s == "":
+        return None
+
+    def signed_sum(body):
+        body = body.strip()
+        if not re.fullmatch(SUM, body):
+            return None
+        return [(-1 if sign == "-" else 1, code) for sign, code in TERM.findall(body)]
+
+    plain = signed_sum(s)
+    if plain is not None:
+        return [("numerator", None, plain)]
+    factors, pos, op = [], 0, None
+    while pos < len(s):
+        while pos < len(s) and s[pos] == " ":
+            pos += 1
+        if factors:
+            if pos >= len(s) or s[pos] not in "*/":
+                return None
+            op = s[pos]
+            pos += 1
+            while pos < len(s) and s[pos] == " ":
+                pos += 1
+        if pos >= len(s):
+            return None
+        if s[pos] == "(":
+            end = s.find(")", pos)
+            if end < 0:
+                return None
+            terms, group, pos = signed_sum(s[pos + 1:end]), None, end + 1
+        elif s[pos] == "[":
+            end = s.find("]", pos)
+            if end < 0:
+                return None
+            m = re.fullmatch(r"\[\s*CountryGroup\s*:\s*([A-Za-z0-9]+)\s*\(([^()]*)\)\s*\]", s[pos:end + 1])
+            if not m:
+                return None
+            terms, group, pos = signed_sum(m.group(2)), m.group(1), end + 1
+        else:
+            return None
+        if terms is None:
+            return None
+        factors.append(("denominator" if op == "/" else "numerator", group, terms))
+    return factors or None
+
+
+def medium_values(equations, mapping, positions, country_groups):
+    """name -> (value, status) for medium evaluation."""
+    members = {}
+    for g in country_groups:
+        members.setdefault(g["group_name"], set()).add(g["country"])
+    boxes = {}
+    for m in mapping:
+        boxes[m["boxc"]] = m
+    cache = {}
+
+    def box_value(code, group):
+        key = (code, group)
+        if key not in cache:
+            b = boxes.get(code)
+            total = Decimal(0)
+            if b is not None:
+                for p in positions:
+                    if any(b[d] is None or p[d] != b[d] for d in FULL_DIMS):
+                        continue
+                    if group not in (None, "Total") and p["country"] not in members.get(group, set()):
+                        continue
+                    if p["sum_numeric_position"] is not None:
+                        total += p["sum_numeric_position"]
+            cache[key] = total
+        return cache[key]
+
+    out = {}
+    for name, text in current(equations).items():
+        factors = medium_factors(text)
+        if factors is None:
+            out[name] = (None, "invalid")
+            continue
+        codes = {c for _, _, terms in factors for _, c in terms}
+        hit = codes & set(boxes)
+        st = "unmapped" if not hit else ("partial" if hit != codes else "ok")
+        if st == "unmapped":
+            out[name] = (None, st)
+            continue
+        num, den, zero = 1.0, 1.0, False
+        for role, group, terms in factors:
+            v = float(sum((sign * box_value(c, group) for sign, c in terms), Decimal(0)))
+            if role == "numerator":
+                num *= v
+            else:
+                zero = zero or v == 0
+                den *= v
+        out[name] = (None if zero else num / den, st)
+    return out

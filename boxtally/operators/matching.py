@@ -43,15 +43,17 @@ def signature_table(current: DataFrame, mapping: DataFrame, profile: Profile,
 
     Columns: aggregate_name, n_terms, n_mapped, missing, status, one sorted
     array per profile dimension, and (for scoped profiles) scope and members.
-    A group holds one equation's distinct codes times their mapping rows.
+    A group holds one equation's distinct codes times their distinct mapping rows.
     """
     ev = evaluable(current)
     codes = ev.select(
         "aggregate_name", "text_status", F.explode_outer(F.array_distinct("codes")).alias("boxc")
     )
     dims = [d for d in profile.dimensions if d != "boxc"]
-    boxes = mapping.select(
-        "boxc", *[dimension_value(d, profile).alias(d) for d in dims], F.lit(True).alias("_mapped")
+    # Copies of a mapping row change no set, so they are dropped (pre-aggregated
+    # per task) before the join; many copies of one box cannot swell a group.
+    boxes = mapping.select("boxc", *[dimension_value(d, profile).alias(d) for d in dims]).distinct().withColumn(
+        "_mapped", F.lit(True)
     )
     joined = codes.join(boxes, "boxc", "left")
     mapped = F.col("_mapped").isNotNull()

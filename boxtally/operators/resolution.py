@@ -91,14 +91,15 @@ def resolve_evaluated(current: DataFrame, mapping: DataFrame) -> DataFrame:
 
     Those are exactly the equations the text accepts that have a mapped code,
     so the text status filter plus the inner join select them without first
-    computing the per-aggregate status.
+    computing the per-aggregate status.  Copies of a mapping row are dropped.
     """
     codes = (
         evaluable(current)
         .where(F.col("text_status").isNull())
         .select("aggregate_name", F.explode(F.array_distinct("codes")).alias("boxc"))
     )
-    return codes.join(mapping, "boxc").select("aggregate_name", *MAPPING_DIMENSIONS)
+    boxes = mapping.select(*MAPPING_DIMENSIONS).distinct()
+    return codes.join(boxes, "boxc").select("aggregate_name", *MAPPING_DIMENSIONS)
 
 
 def mapping_for_codes(current: DataFrame, mapping: DataFrame) -> DataFrame:

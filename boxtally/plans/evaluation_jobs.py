@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from boxtally.operators import matching as M
 from boxtally.operators import medium as D
 from boxtally.operators import resolution as R
+from boxtally.operators import restatements as Rs
 from boxtally.operators import signatures as S
 from boxtally.operators.equations import current_equations
 from boxtally.operators import registry as G
@@ -145,3 +146,20 @@ def registry_aggregate_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest.select("aggregate_name", "batch_id").join(values, "aggregate_name").select(
         "aggregate_name", "batch_id", "value", "status"
     )
+
+
+def position_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Positions delivered more than once, with their first and last loads."""
+    return Rs.position_restatements(_t(spark, base_dir, "positions"))
+
+
+def aggregate_values_latest_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full-profile values counting every position once, at its latest load."""
+    latest = Rs.latest_positions(_t(spark, base_dir, "positions"))
+    return M.aggregate_values(_current(spark, base_dir), _t(spark, base_dir, "box_mapping"), latest, FULL)
+
+
+def late_loaded_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per aggregate, matching positions loaded more than 45 days after month end."""
+    return Rs.late_loaded_positions(_current(spark, base_dir), _t(spark, base_dir, "box_mapping"),
+                                    _t(spark, base_dir, "positions"))

@@ -276,3 +276,12 @@ def cross_product_overcount(current: DataFrame, mapping: DataFrame, positions: D
         F.coalesce("n_full", F.lit(0)).cast("bigint").alias("n_full"),
         F.coalesce("n_template", F.lit(0)).cast("bigint").alias("n_template"),
     )
+
+
+def filter_by_signature(positions: DataFrame, signature_rows: DataFrame, profile: Profile = FULL,
+                        bank_groups: DataFrame | None = None) -> DataFrame:
+    """Positions inside the given signatures (one or many rows of a signature
+    table), each tagged with its aggregate_name; the bank scope applies for
+    scoped profiles."""
+    facts = with_scopes(positions, bank_groups) if profile.bank_scope else positions
+    return match_signatures(facts, signature_rows, profile)

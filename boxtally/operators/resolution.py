@@ -146,3 +146,11 @@ def mapped_boxes_without_positions(current: DataFrame, mapping: DataFrame, posit
         .join(booked, "boxc", "left_anti")
         .select("boxc", "n_aggregates")
     )
+
+
+def filter_mapping_by_codes(mapping: DataFrame, codes) -> DataFrame:
+    """Mapping rows whose box code is in ``codes``: a list of codes or a DataFrame
+    with a ``boxc`` column (applied as a semi-join, so the list may be large)."""
+    if isinstance(codes, DataFrame):
+        return mapping.join(codes.select("boxc").distinct(), "boxc", "left_semi")
+    return mapping.where(F.col("boxc").isin(list(codes)))

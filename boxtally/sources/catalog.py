@@ -19,3 +19,18 @@ def catalog_schemas(spark: SparkSession, database: str, names: list[str]) -> Dat
         for c in spark.catalog.listColumns(table, database):
             rows.append((table, c.name, c.dataType.replace(" ", "").lower(), c.description))
     return spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
+
+
+def schema_snapshot_json(snapshot: DataFrame) -> DataFrame:
+    """One JSON object per table: {"table_name": ..., "columns": [{col_name, data_type, comment}]}.
+
+    A table's group holds its columns only.
+    """
+    from pyspark.sql import functions as F
+
+    columns = F.array_sort(F.collect_list(F.struct("col_name", "data_type", "comment")))
+    grouped = snapshot.groupBy("table_name").agg(columns.alias("columns"))
+    return grouped.select(
+        "table_name",
+        F.to_json(F.struct("table_name", "columns"), {"ignoreNullFields": "false"}).alias("json"),
+    )

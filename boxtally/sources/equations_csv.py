@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 EQUATION_CSV_SCHEMA = "aggregate_names STRING, equations STRING"
@@ -12,15 +12,15 @@ def scan_equations_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read equation CSV files with a fixed all-string schema and an order column.
 
     No type inference, so a name such as '007' stays text.  An empty unquoted
-    field is NULL; a quoted empty field stays ''.  ``multiLine`` makes every
-    file one unsplit input, read in order by one task, so the row id grows
-    along the file; subtracting the file's first id gives the line (header is
-    line 1).  That holds while no quoted field spans lines, as in equation text.
+    field is NULL; a quoted empty field stays ''.  Files are read in splits in
+    parallel.  Within a split the row id grows along the file, so a row's line
+    is its position in its split plus the rows of the file's earlier splits
+    (one small row per split, summed per file) plus the header line.  That
+    holds while no quoted field spans lines, as in equation text.
     """
     raw = (
         spark.read.schema(EQUATION_CSV_SCHEMA)
         .option("header", True)
-        .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "FAILFAST")
@@ -28,12 +28,16 @@ def scan_equations_csv(spark: SparkSession, path: str) -> DataFrame:
         .select(
             "aggregate_names", "equations",
             F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_row"),
         )
     )
-    # One row per file: bounded by the number of delivered files.
-    first = raw.groupBy("file_name").agg(F.min("_row").alias("_first"))
-    return raw.join(first, "file_name").select(
+    splits = raw.groupBy("file_name", "_block").agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return raw.join(offsets, ["file_name", "_block"]).select(
         "aggregate_names", "equations", "file_name",
-        (F.col("_row") - F.col("_first") + 2).cast("bigint").alias("line_no"),
+        (F.col("_row") - F.col("_first") + F.col("_before") + 2).cast("bigint").alias("line_no"),
     )

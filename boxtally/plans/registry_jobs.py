@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxtally.operators import registry as G
 from boxtally.operators.equations import current_equations
+from boxtally.operators.publication import publish_scripts
 from boxtally.session import scratch_path
 from boxtally.sinks.script_files import read_scripts, write_scripts
 from boxtally.sources.tables import read_table
@@ -82,8 +83,9 @@ def definitions_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def script_publication(spark: SparkSession, base_dir: str, base: str = EXPORT_BASE) -> DataFrame:
-    """Script rows of every publishable aggregate: latest definition with text."""
-    return G.script_rows(_t(spark, base_dir, "registry"), base)
+    """Publish the latest script of every aggregate and report those without text."""
+    out = scratch_path(spark, "publication")
+    return publish_scripts(_t(spark, base_dir, "registry"), base, f"{out}/scripts", f"{out}/skipped")
 
 
 def export_manifest(spark: SparkSession, base_dir: str, base: str = EXPORT_BASE) -> DataFrame:

@@ -16,7 +16,7 @@ def catalog_schemas(spark: SparkSession, database: str, names: list[str]) -> Dat
     present = {t.name for t in spark.catalog.listTables(database)}
     rows = []
     for table in sorted(n for n in names if n in present):
-        for c in spark.catalog.listColumns(table, database):
+        for c in spark.catalog.listColumns(f"{database}.{table}"):
             rows.append((table, c.name, c.dataType.replace(" ", "").lower(), c.description))
     return spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
 

@@ -84,33 +84,29 @@ def medium_terms(current: DataFrame) -> DataFrame:
     )
 
 
-def box_group_values(mapping: DataFrame, positions: DataFrame, country_groups: DataFrame) -> DataFrame:
-    """(boxc, group, value): a box's exact-signature sum per country group and in total.
+def box_group_values(mapping: DataFrame, positions: DataFrame, country_groups: DataFrame,
+                     keys: tuple[str, ...] = ()) -> DataFrame:
+    """(boxc, group, *keys, value): a box's exact-signature sum per country group and
+    in total, optionally broken down by further position columns.
 
-    Positions are first summed per distinct (dimensions, country), then equi-joined
-    on all fourteen dimensions with the box rows; NULL never matches.
+    Positions are first summed per distinct (dimensions, country, keys), then
+    equi-joined on all fourteen dimensions with the box rows; NULL never matches.
     """
-    cells = positions.groupBy(*MAPPING_DIMENSIONS, "country").agg(F.sum(AMOUNT).alias("amount"))
+    cells = positions.groupBy(*MAPPING_DIMENSIONS, "country", *keys).agg(F.sum(AMOUNT).alias("amount"))
     boxes = mapping.select(*MAPPING_DIMENSIONS).distinct()
-    per_country = cells.join(boxes, list(MAPPING_DIMENSIONS)).select("boxc", "country", "amount")
-    total = per_country.groupBy("boxc").agg(F.sum("amount").alias("value")).select(
-        "boxc", F.lit(ALL_COUNTRIES).alias("country_group"), "value"
+    per_country = cells.join(boxes, list(MAPPING_DIMENSIONS)).select("boxc", "country", *keys, "amount")
+    total = per_country.groupBy("boxc", *keys).agg(F.sum("amount").alias("value")).select(
+        "boxc", F.lit(ALL_COUNTRIES).alias("country_group"), *keys, "value"
     )
     members = country_groups.select(F.col("group_name").alias("country_group"), "country").distinct()
-    grouped = per_country.join(F.broadcast(members), "country").groupBy("boxc", "country_group").agg(
+    grouped = per_country.join(F.broadcast(members), "country").groupBy("boxc", "country_group", *keys).agg(
         F.sum("amount").alias("value")
     )
     return total.unionByName(grouped)
 
 
-def medium_values(current: DataFrame, mapping: DataFrame, positions: DataFrame,
-                  country_groups: DataFrame) -> DataFrame:
-    """Value and status of every current equation read as a medium equation.
-
-    value = product of numerator factors / product of denominator factors, as
-    double; NULL when a divisor is 0 or the status is not ok/partial.
-    """
-    terms = medium_terms(current)
+def medium_status(terms: DataFrame, current: DataFrame, mapping: DataFrame) -> DataFrame:
+    """(aggregate_name, status) for every current equation read as a medium equation."""
     known = mapping.select("boxc").distinct().withColumn("_known", F.lit(True))
     codes = terms.select("aggregate_name", "boxc").distinct().join(known, "boxc", "left")
     counts = codes.groupBy("aggregate_name").agg(
@@ -122,15 +118,18 @@ def medium_values(current: DataFrame, mapping: DataFrame, positions: DataFrame,
         .when(F.col("n_mapped") < F.col("n_terms"), "partial")
         .otherwise("ok")
     )
-    values = box_group_values(mapping, positions, country_groups)
-    keyed = terms.withColumn("_group", F.coalesce("country_group", F.lit(ALL_COUNTRIES)))
-    term_values = keyed.join(
-        values.withColumnRenamed("country_group", "_group"), ["boxc", "_group"], "left"
-    )
-    factors = term_values.groupBy("aggregate_name", "factor_index", "role").agg(
-        F.sum(F.col("sign") * F.coalesce("value", F.lit(0))).alias("factor_value")
+    return current.select("aggregate_name").join(counts, "aggregate_name", "left").select(
+        "aggregate_name", status.alias("status")
     )
-    per_equation = factors.groupBy("aggregate_name").agg(
+
+
+def combine_factors(factors: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """(aggregate_name, *keys, value) from factor values: products of numerators over
+    products of denominators, as double, in factor order; NULL for a zero divisor.
+
+    One group holds the factors of one equation, bounded by its text.
+    """
+    per_equation = factors.groupBy("aggregate_name", *keys).agg(
         F.array_sort(F.collect_list(F.struct("factor_index", "role", F.col("factor_value").cast("double").alias("v"))))
         .alias("factors")
     )
@@ -143,11 +142,57 @@ def medium_values(current: DataFrame, mapping: DataFrame, positions: DataFrame,
     value = F.when(has_zero_divisor, F.lit(None).cast("double")).otherwise(
         product("numerator") / product("denominator")
     )
-    evaluated = per_equation.select("aggregate_name", value.alias("value"))
-    out = current.select("aggregate_name").join(counts, "aggregate_name", "left").join(
-        evaluated, "aggregate_name", "left"
+    return per_equation.select("aggregate_name", *keys, value.alias("value"))
+
+
+def medium_values_by_key(current: DataFrame, mapping: DataFrame, positions: DataFrame,
+                         country_groups: DataFrame, key: str) -> DataFrame:
+    """Medium values per (aggregate, key value), each evaluated on that key's positions.
+
+    A key value takes part for an aggregate when some position of that key lies
+    in one of its boxes; factors without such positions count 0.
+    """
+    terms = medium_terms(current)
+    status = medium_status(terms, current, mapping)
+    values = box_group_values(mapping, positions, country_groups, (key,))
+    keyed = terms.withColumn("_group", F.coalesce("country_group", F.lit(ALL_COUNTRIES)))
+    hits = keyed.join(values.withColumnRenamed("country_group", "_group"), ["boxc", "_group"])
+    present = hits.select("aggregate_name", key).distinct().alias("p")
+    factor_list = terms.select("aggregate_name", "factor_index", "role").distinct().alias("f")
+    grid = present.join(factor_list, "aggregate_name").select("aggregate_name", key, "factor_index", "role").alias("g")
+    sums = hits.groupBy("aggregate_name", key, "factor_index").agg(
+        F.sum(F.col("sign") * F.col("value")).alias("factor_value")
+    ).alias("s")
+    on = [F.col("g.aggregate_name") == F.col("s.aggregate_name"), F.col(f"g.{key}").eqNullSafe(F.col(f"s.{key}")),
+          F.col("g.factor_index") == F.col("s.factor_index")]
+    factors = grid.join(sums, on, "left").select(
+        F.col("g.aggregate_name").alias("aggregate_name"), F.col(f"g.{key}").alias(key),
+        F.col("g.factor_index").alias("factor_index"), F.col("g.role").alias("role"),
+        F.coalesce(F.col("s.factor_value"), F.lit(0)).alias("factor_value"),
+    )
+    out = combine_factors(factors, (key,)).join(status, "aggregate_name")
+    return out.where(F.col("status").isin("ok", "partial")).select("aggregate_name", key, "value", "status")
+
+
+def medium_values(current: DataFrame, mapping: DataFrame, positions: DataFrame,
+                  country_groups: DataFrame) -> DataFrame:
+    """Value and status of every current equation read as a medium equation.
+
+    value = product of numerator factors / product of denominator factors, as
+    double; NULL when a divisor is 0 or the status is not ok/partial.
+    """
+    terms = medium_terms(current)
+    status = medium_status(terms, current, mapping)
+    values = box_group_values(mapping, positions, country_groups)
+    keyed = terms.withColumn("_group", F.coalesce("country_group", F.lit(ALL_COUNTRIES)))
+    term_values = keyed.join(
+        values.withColumnRenamed("country_group", "_group"), ["boxc", "_group"], "left"
+    )
+    factors = term_values.groupBy("aggregate_name", "factor_index", "role").agg(
+        F.sum(F.col("sign") * F.coalesce("value", F.lit(0))).alias("factor_value")
     )
-    return out.withColumn("status", status).select(
+    out = status.join(combine_factors(factors), "aggregate_name", "left")
+    return out.select(
         "aggregate_name",
         F.when(F.col("status").isin("ok", "partial"), F.col("value")).alias("value"),
         "status",

@@ -163,3 +163,10 @@ def late_loaded_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per aggregate, matching positions loaded more than 45 days after month end."""
     return Rs.late_loaded_positions(_current(spark, base_dir), _t(spark, base_dir, "box_mapping"),
                                     _t(spark, base_dir, "positions"))
+
+
+def medium_aggregate_values_per_bank_group(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Medium equations evaluated on each reporting bank group's positions."""
+    return D.medium_values_by_key(_current(spark, base_dir), _t(spark, base_dir, "box_mapping"),
+                                  _t(spark, base_dir, "positions"), _t(spark, base_dir, "country_groups"),
+                                  "bank_group")

@@ -36,3 +36,11 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+def odd_dir() -> str | None:
+    """The small tables with NULLs, repeated rows and repeated keys, if present."""
+    for candidate in (os.path.join(data_root(), "odd"), os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")):
+        if os.path.isdir(candidate):
+            return candidate
+    return None

@@ -13,7 +13,7 @@ from boxtally.operators.equations import current_equations
 from boxtally.operators.matching import aggregate_matches, aggregate_values
 from boxtally.profiles import FULL, TEMPLATE
 from tests import brute
-from tests.conftest import data_root
+from tests.conftest import data_root, odd_dir
 
 DIMS = brute.FULL_DIMS
 MAPPING_SCHEMA = ", ".join(f"{c} string" for c in DIMS + ("form_name", "form_version"))
@@ -172,10 +172,8 @@ def test_term_order_repeats_and_spacing_do_not_change_values(spark, sf0001):
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_real_tables_match_brute_force(spark, sf):
-    base = os.path.join(data_root(), sf)
-    if not os.path.isdir(base):
-        base = os.path.join(os.path.dirname(data_root().rstrip("/")), sf)
-    if not os.path.isdir(base):
+    base = odd_dir() if sf == "odd" else os.path.join(data_root(), sf)
+    if base is None:
         pytest.skip(f"no {sf} tables")
     from boxtally.sources.tables import read_table
 

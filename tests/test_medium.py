@@ -12,13 +12,13 @@ from boxtally.operators.equations import current_equations
 from boxtally.operators.medium import medium_terms, medium_values
 from boxtally.sources.tables import read_table
 from tests import brute
-from tests.conftest import data_root
+from tests.conftest import data_root, odd_dir
 
 
 def base_dirs():
     root = data_root()
-    odd = os.path.join(os.path.dirname(root.rstrip("/")), "odd")
-    return [os.path.join(root, "sf0.001"), os.path.join(root, "sf0.01")] + ([odd] if os.path.isdir(odd) else [])
+    odd = odd_dir()
+    return [os.path.join(root, "sf0.001"), os.path.join(root, "sf0.01")] + ([odd] if odd else [])
 
 
 def close(a, b):
@@ -69,3 +69,44 @@ def test_medium_shapes(spark):
     for name, text in rows:
         accepted = brute.medium_factors(text) is not None
         assert accepted == (name in names), name
+
+
+@pytest.mark.parametrize("base", base_dirs()[:1] + base_dirs()[2:], ids=os.path.basename)
+def test_medium_values_per_bank_group_match_brute_force(spark, base):
+    from boxtally.operators.medium import medium_values_by_key
+
+    def rows(name):
+        return pq.read_table(os.path.join(base, f"{name}.parquet")).to_pylist()
+
+    equations, mapping, positions, groups = rows("equations"), rows("box_mapping"), rows("positions"), rows("country_groups")
+    boxes = {m["boxc"]: m for m in mapping}
+    members = {}
+    for g in groups:
+        members.setdefault(g["group_name"], set()).add(g["country"])
+
+    def in_box(p, code, group):
+        b = boxes.get(code)
+        if b is None or any(b[d] is None or p[d] != b[d] for d in brute.FULL_DIMS):
+            return False
+        return group in (None, "Total") or p["country"] in members.get(group, set())
+
+    overall = brute.medium_values(equations, mapping, positions, groups)
+    want = {}
+    for name, text in brute.current(equations).items():
+        if overall[name][1] not in ("ok", "partial"):
+            continue
+        factors = brute.medium_factors(text)
+        present = {p["bank_group"] for p in positions
+                   if any(in_box(p, c, g) for _, g, terms in factors for _, c in terms)}
+        for bank in present:
+            subset = [p for p in positions if p["bank_group"] == bank]
+            value, st = brute.medium_values([dict(aggregate_names=name, equations=text, file_name="f", line_no=1)],
+                                            mapping, subset, groups)[name]
+            want[(name, bank)] = (value, st)
+    df = medium_values_by_key(current_equations(read_table(spark, base, "equations")),
+                              read_table(spark, base, "box_mapping"), read_table(spark, base, "positions"),
+                              read_table(spark, base, "country_groups"), "bank_group")
+    got = {(r.aggregate_name, r.bank_group): (r.value, r.status) for r in df.collect()}
+    assert set(got) == set(want)
+    bad = [(k, got[k], want[k]) for k in want if not close(got[k][0], want[k][0])]
+    assert not bad, bad[:5]

@@ -170,3 +170,13 @@ def medium_aggregate_values_per_bank_group(spark: SparkSession, base_dir: str) -
     return D.medium_values_by_key(_current(spark, base_dir), _t(spark, base_dir, "box_mapping"),
                                   _t(spark, base_dir, "positions"), _t(spark, base_dir, "country_groups"),
                                   "bank_group")
+
+
+def template_values_per_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Template-rule value per aggregate and reporting month, bank scope applied."""
+    matched = M.matched_cells(_current(spark, base_dir), _t(spark, base_dir, "box_mapping"),
+                              _t(spark, base_dir, "positions"), TEMPLATE, _t(spark, base_dir, "bank_groups"),
+                              keys=("reporting_date",))
+    return matched.groupBy("aggregate_name", "reporting_date").agg(
+        F.sum("amount").cast(M.VALUE_TYPE).alias("value")
+    )

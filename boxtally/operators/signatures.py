@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxtally.functions import text as T
-from boxtally.operators.equations import bank_scopes
+from boxtally.operators.matching import evaluated, signature_table
 from boxtally.operators.resolution import resolve_evaluated
-from boxtally.profiles import FULL, TEMPLATE, TEMPLATE_NAMES, Profile
+from boxtally.profiles import TEMPLATE, TEMPLATE_NAMES, Profile
 
 # Dimensions whose distinct counts the template profiling step reports.
 PROFILED_DIMENSIONS = ("table_c", "met", "cud", "tya", "mcy", "bas", "cps", "rcp", "rpr", "mcb")
@@ -25,10 +25,12 @@ def dimension_value(column: str, profile: Profile) -> F.Column:
 
 
 def signatures(resolved: DataFrame, profile: Profile) -> DataFrame:
-    """One row per aggregate with a sorted array of distinct values per dimension.
+    """One row per aggregate with a sorted array of distinct values per dimension,
+    from resolved mapping rows (aggregate_name plus the mapping columns).
 
     The group of one aggregate holds its own mapped boxes only, so it is bounded
-    by the length of its equation.
+    by the length of its equation.  ``matching.signature_table`` computes the
+    same sets together with the status in one aggregation.
     """
     sets = [
         F.array_sort(F.collect_set(dimension_value(d, profile))).alias(d)
@@ -37,24 +39,11 @@ def signatures(resolved: DataFrame, profile: Profile) -> DataFrame:
     return resolved.groupBy("aggregate_name").agg(*sets)
 
 
-def scoped_signatures(current: DataFrame, mapping: DataFrame, bank_groups: DataFrame,
-                      profile: Profile) -> DataFrame:
-    """Signatures of ok/partial equations, with the bank scope when the profile uses it."""
-    sigs = signatures(resolve_evaluated(current, mapping), profile)
-    if not profile.bank_scope:
-        return sigs
-    return sigs.join(bank_scopes(current, bank_groups), "aggregate_name", "left")
-
-
-def full_signatures(current: DataFrame, mapping: DataFrame) -> DataFrame:
-    return signatures(resolve_evaluated(current, mapping), FULL)
-
-
 def template_signatures(current: DataFrame, mapping: DataFrame, bank_groups: DataFrame) -> DataFrame:
     """Template signature under the template's column names, with scope and members."""
-    sigs = scoped_signatures(current, mapping, bank_groups, TEMPLATE)
+    table = evaluated(signature_table(current, mapping, TEMPLATE, bank_groups))
     named = [F.col(d).alias(TEMPLATE_NAMES.get(d, d)) for d in TEMPLATE.dimensions]
-    return sigs.select("aggregate_name", *named, "scope", F.col("members").alias("bank_groups"))
+    return table.select("aggregate_name", *named, "scope", F.col("members").alias("bank_groups"))
 
 
 def dimension_cardinality(current: DataFrame, mapping: DataFrame) -> DataFrame:

@@ -39,3 +39,16 @@ def test_schema_snapshot_json(spark):
     assert obj == {"table_name": "t", "columns": [
         {"col_name": "a", "data_type": "string", "comment": None},
         {"col_name": "b", "data_type": "bigint", "comment": "x"}]}
+
+
+def test_signature_sets_from_resolved_rows(spark, sf0001):
+    from boxtally.operators.resolution import resolve_evaluated
+    from boxtally.operators.signatures import signatures
+
+    current = current_equations(read_table(spark, sf0001, "equations"))
+    mapping = read_table(spark, sf0001, "box_mapping")
+    for profile in (FULL, TEMPLATE):
+        a = signatures(resolve_evaluated(current, mapping), profile).select("aggregate_name", *profile.dimensions)
+        b = evaluated(signature_table(current, mapping, profile, read_table(spark, sf0001, "bank_groups"))).select(
+            "aggregate_name", *profile.dimensions)
+        assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))

@@ -44,14 +44,17 @@ def template_fact_view(positions: DataFrame) -> DataFrame:
 def country_group_positions(positions: DataFrame, country_groups: DataFrame, group: str) -> DataFrame:
     """Positions whose country is a member of ``group``; 'Total' keeps every row.
 
-    Membership is a fixed list (tens of rows), applied as a broadcast semi-join.
+    The membership list is a fixed table of tens of rows, so the group's
+    countries are read once and applied as an IN filter that the parquet scan
+    receives (row groups without those countries are skipped).
     """
     cols = ["position_id", "reporting_date", "loaded_at", "bank_group", "country",
             "table_c", "boxc", "sum_numeric_position"]
     if group == "Total":
         return positions.select(*cols)
-    members = country_groups.where(F.col("group_name") == group).select("country").distinct()
-    return positions.join(F.broadcast(members), "country", "left_semi").select(*cols)
+    members = sorted({r.country for r in country_groups.where(F.col("group_name") == group)
+                      .select("country").distinct().collect()})
+    return positions.where(F.col("country").isin(members)).select(*cols)
 
 
 def _value_counts(df: DataFrame, dims: tuple[str, ...]) -> DataFrame:

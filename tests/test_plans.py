@@ -62,3 +62,13 @@ def test_sketch_estimates_within_five_percent(spark, sf001):
             assert est == 0
         else:
             assert abs(est - exact) <= 0.05 * exact, (tc, dim, est, exact)
+
+
+def test_country_group_filter_reaches_the_scan(spark, sf001):
+    from boxtally.operators.profiling import country_group_positions
+
+    df = country_group_positions(read_table(spark, sf001, "positions"), read_table(spark, sf001, "country_groups"), "EU27")
+    text = plan_text(df)
+    assert "PushedFilters: [In(country," in text or "PushedFilters: [IsNotNull(country), In(country," in text
+    total = country_group_positions(read_table(spark, sf001, "positions"), read_table(spark, sf001, "country_groups"), "Total")
+    assert total.count() == read_table(spark, sf001, "positions").count()

@@ -37,7 +37,9 @@ def start_document_stream(spark: SparkSession, documents: DataFrame, mapping: Da
     rejected_path = f"{state_folder.rstrip('/')}/rejected"
 
     def ingest(batch: DataFrame, epoch: int) -> None:
-        ident = form_identity(batch)
+        # The parsed batch feeds rows, CSV files, rejects and the taken list;
+        # it is kept in memory for this batch only, so the XML is parsed once.
+        ident = form_identity(batch).persist()
         before = _earlier(spark, taken_path, epoch, "form_id string, file_name string, epoch bigint")
         usable = (
             ident.where(F.col("status").isin(*USABLE))
@@ -55,6 +57,7 @@ def start_document_stream(spark: SparkSession, documents: DataFrame, mapping: Da
         ident.where(~F.col("status").isin(*USABLE)).select("file_name", F.col("status").alias("reason")).write.mode(
             "overwrite").parquet(f"{rejected_path}/epoch={epoch}")
         taken.select("form_id", "file_name").write.mode("overwrite").parquet(f"{taken_path}/epoch={epoch}")
+        ident.unpersist()
 
     return (
         documents.writeStream.option("checkpointLocation", checkpoint)

@@ -39,11 +39,15 @@ def anchors(words: Column, count: Column) -> Column:
 
 
 def line_keys(documents: DataFrame) -> DataFrame:
-    """One row per line of at least MIN_WORDS words of (doc, text): doc, line (from 0), its hash and its anchors."""
+    """One row per line of (doc, text): doc, line (from 0), its hash (null under MIN_WORDS words) and its anchors.
+
+    Short lines are left in: filtering them here would split every line into words twice.
+    """
     lines = documents.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    counted = lines.withColumn("words", words_of(F.col("content"))).where(F.size("words") >= MIN_WORDS)
-    return counted.select("doc", "line", F.xxhash64("words").alias("hash"),
-                          anchors(F.col("words"), F.size("words")).alias("anchors"))
+    counted = lines.withColumn("words", words_of(F.col("content"))).withColumn("n", F.size("words"))
+    long = F.col("n") >= MIN_WORDS
+    return counted.select("doc", "line", F.when(long, F.xxhash64("words")).alias("hash"),
+                          F.when(long, anchors(F.col("words"), F.col("n"))).alias("anchors"))
 
 
 def without(words: Column, at: Column) -> Column:
@@ -54,8 +58,18 @@ def without(words: Column, at: Column) -> Column:
 
 def near_duplicates(candidates: DataFrame) -> DataFrame:
     """The (doc, line) of candidates (doc, line, words) that have an earlier near duplicate."""
-    gaps = candidates.select("doc", "line", "words", F.explode(F.sequence(F.lit(-1), F.size("words") - 1)).alias("gap"))
-    hashed = gaps.select("doc", "line", "gap", F.xxhash64(without(F.col("words"), F.col("gap"))).alias("rest"))
+    # A line's hash joins the hashes of its neighbouring word pairs, so leaving a word out takes three of them.
+    pair = lambda a, b: F.xxhash64(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit("")))
+    words, gap, size = F.col("words"), F.col("gap"), F.size("words")
+    whole_line = F.aggregate(F.sequence(F.lit(0), size), F.lit(0).cast("long"),
+                             lambda sum, i: sum.bitwiseXOR(pair(F.get(words, i - 1), F.get(words, i))))
+    gaps = candidates.withColumn("all", whole_line).select(
+        "doc", "line", "words", "all", F.explode(F.sequence(F.lit(-1), size - 1)).alias("gap"))
+    before, left_out, after = F.get(words, gap - 1), F.get(words, gap), F.get(words, gap + 1)
+    rest = F.when(gap < 0, F.xxhash64("all", size)).otherwise(F.xxhash64(
+        F.col("all").bitwiseXOR(pair(before, left_out)).bitwiseXOR(pair(left_out, after)).bitwiseXOR(pair(before, after)),
+        size - 1))
+    hashed = gaps.select("doc", "line", "gap", rest.alias("rest"))
     # A changed word leaves the same gap in both lines (slot = gap); an added one leaves a gap in the longer line only.
     slots = F.when(F.col("gap") < 0, F.array(F.lit(-1))).otherwise(F.array(F.lit(-1), F.col("gap")))
     variants = hashed.select("doc", "line", "gap", F.explode(slots).alias("slot"), "rest").select(
@@ -88,7 +102,7 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     with a null key take no part.
     """
     keyed = documents.select(F.col(key).alias("doc"), F.col(text).alias("text")).where(F.col("doc").isNotNull())
-    lines = written(line_keys(keyed), "line-keys")
+    lines = written(line_keys(keyed), "line-keys").where("hash IS NOT NULL")
     firsts = lines.groupBy("hash").agg(F.min(F.struct("doc", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
     again = lines.select("doc", "line", "hash").join(firsts.where("n > 1"), "hash").where(
         F.struct("doc", "line") > F.col("first")).select("doc", "line")

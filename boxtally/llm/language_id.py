@@ -8,13 +8,12 @@ probabilities.  Document frequencies come from all learnable texts.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
-from zlib import crc32
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,35 +22,32 @@ from boxtally.sources.tables import read_table
 
 UNKNOWN = "und"
 SIZE = 1 << 14
-CACHED_WORDS = 200_000
-LETTERS = re.compile(r"[^\W\d_]+").findall
 
 
-class GramCounts:
-    """Counts of hashed character 1- to 3-grams of a text; words are lower-cased and padded with a space."""
+@lru_cache(maxsize=1)
+def letter_table() -> np.ndarray:
+    """Whether each code point is a letter."""
+    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
-    def __init__(self):
-        self.words: dict[str, np.ndarray] = {}
 
-    def of_word(self, word: str) -> np.ndarray:
-        if (grams := self.words.get(word)) is None:
-            padded = f" {word} "
-            grams = np.array([crc32(padded[i:i + n].encode()) % SIZE for n in (1, 2, 3)
-                              for i in range(len(padded) - n + 1)], dtype=np.int32)
-            if len(self.words) > CACHED_WORDS:
-                self.words.clear()
-            if len(word) < 64:
-                self.words[word] = grams
-        return grams
+def gram_counts(text: str | None) -> np.ndarray | None:
+    """Counts of the text's hashed character 1- to 3-grams, a vector of SIZE; None for a text without letters.
 
-    def __call__(self, text: str | None) -> np.ndarray | None:
-        """A vector of SIZE counts; None for a text without letters."""
-        words = Counter(LETTERS(text.lower())) if text else None
-        if not words:
-            return None
-        grams = [self.of_word(w) for w in words]
-        times = np.repeat(np.fromiter(words.values(), float, len(words)), [len(g) for g in grams])
-        return np.bincount(np.concatenate(grams), weights=times, minlength=SIZE)
+    The text is lower-cased, and everything between two words becomes one space.
+    """
+    points = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32)
+    letters = letter_table()[points]
+    if not letters.any():
+        return None
+    kept = letters.copy()
+    kept[1:] |= letters[:-1]
+    points = np.concatenate(([32], np.where(letters, points, 32)[kept], [32])).astype(np.uint32)
+    hashed, grams = np.zeros(len(points), np.uint32), []
+    for n in range(3):
+        hashed = (hashed[:len(points) - n] + points[n:] + np.uint32(n + 1)) * np.uint32(0x9E3779B1)
+        hashed ^= hashed >> np.uint32(15)
+        grams.append(hashed % np.uint32(SIZE))
+    return np.bincount(np.concatenate(grams), minlength=SIZE)
 
 
 @dataclass
@@ -111,14 +107,12 @@ def fitted_temperature(logits: np.ndarray, classes: np.ndarray) -> float:
 def gram_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     """Number of texts that hold each gram, over all rows of a one-column frame, and the number of texts with a letter."""
     def count(batches):
-        grams, found, texts = GramCounts(), np.zeros(SIZE, dtype=np.int64), 0
+        found, texts = np.zeros(SIZE, dtype=np.int64), 0
         for batch in batches:
             for value in batch.column(0):
-                if (counts := grams(value.as_py())) is not None:
+                if (counts := gram_counts(value.as_py())) is not None:
                     found += counts > 0
                     texts += 1
-        import pyarrow as pa
-
         used = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1).astype(np.int64)),
                                           pa.array(np.append(found[used], texts))], names=["gram", "n"])
@@ -146,19 +140,14 @@ def fit_languages(documents: DataFrame, key: str = "doc_id", text: str = "text",
     drawn = known.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.xxhash64(F.lit(3), F.col(key)).alias("draw"))
     chosen = drawn.withColumn("turn", F.row_number().over(draws)).where(F.col("turn") <= per_language).select("key", "draw")
 
-    def start():
-        grams = GramCounts()
-
-        def sparse(value):
-            counts = grams(value)
-            at = np.flatnonzero(counts) if counts is not None else np.array([], dtype=int)
-            return at.tolist(), counts[at].tolist() if len(at) else []
-
-        return sparse
+    def sparse(value):
+        counts = gram_counts(value)
+        at = np.flatnonzero(counts) if counts is not None else np.array([], dtype=int)
+        return at.tolist(), counts[at].tolist() if len(at) else []
 
     # The chosen keys are bounded by per_language and the number of languages.
     sample = known.join(F.broadcast(chosen.distinct()), known[key] == F.col("key")).select("draw", known[lang], known[text])
-    rows = map_last_column(sample, start, "at array<int>, counts array<double>").collect()
+    rows = map_last_column(sample, lambda: sparse, "at array<int>, counts array<long>").collect()
     rows = sorted((r for r in rows if r["at"]), key=lambda r: (r["draw"], r[lang], r["at"]))
     languages = sorted({r[lang] for r in rows})
     model = LanguageModel(languages, np.log((1 + total) / (1 + found)) + 0.1, np.zeros((len(languages), SIZE)))
@@ -187,10 +176,10 @@ def predict_languages(documents: DataFrame, model: LanguageModel, key: str = "do
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def start() -> Callable:
-        model, grams = shared.value, GramCounts()
+        model = shared.value
 
         def predict(value):
-            counts = grams(value)
+            counts = gram_counts(value)
             if counts is None or not model.languages:
                 return UNKNOWN, 0.0
             chances = model.probabilities(counts)

@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ class ExampleIndex:
     idf: dict[str, float]
     postings: dict[str, dict[int, list[tuple[int, float]]]] = field(default_factory=dict)
     largest: dict[str, dict[int, float]] = field(default_factory=dict)
-    entries: list[tuple[float, float, int]] = field(default_factory=list)  # toxic weight, whole weight, smallest key
+    entries: list[tuple[float, float, int, int]] = field(default_factory=list)  # toxic weight, weight, smallest key, examples
     plain_rate: float = 0.0
     curve: tuple[float, float] = (1.0, 0.0)
 
@@ -53,7 +54,7 @@ class ExampleIndex:
         whole = sum(w for *_, w in plain)
         self.plain_rate = sum(t * w for _, t, w in plain) / whole if whole else 0.0
         for at, (counts, members) in enumerate(sorted(alike.items())):
-            self.entries.append((sum(t * w for _, t, w in members), sum(w for *_, w in members), min(members)[0]))
+            self.entries.append((sum(t * w for _, t, w in members), sum(w for *_, w in members), min(members)[0], len(members)))
             for word, value in self.vector(dict(counts)).items():
                 self.postings.setdefault(word, {}).setdefault(at // BLOCK, []).append((at, value))
                 blocks = self.largest.setdefault(word, {})
@@ -89,7 +90,7 @@ class ExampleIndex:
         return toxic / whole
 
     def calibrate(self) -> None:
-        """Fit the curve on each entry's vote by its neighbours without itself, by Newton steps on the log loss."""
+        """Fit the curve on the entries' votes, by Newton steps on the log loss; an entry of one example doesn't vote for itself."""
         votes, toxic, whole = [self.plain_rate], [self.plain_rate], [1.0]
         rows: dict[int, dict[str, float]] = defaultdict(dict)
         for word, blocks in self.postings.items():
@@ -97,7 +98,7 @@ class ExampleIndex:
                 for at, value in block:
                     rows[at][word] = value
         for at, query in sorted(rows.items()):
-            votes.append(self.vote(self.nearest(query, without=at)))
+            votes.append(self.vote(self.nearest(query, without=at if self.entries[at][3] == 1 else -1)))
             toxic.append(self.entries[at][0])
             whole.append(self.entries[at][1])
         x, y, n = (np.array(v, dtype=float) for v in (votes, toxic, whole))
@@ -168,8 +169,6 @@ def telling_terms(examples: DataFrame, limit: int, strength: float) -> list[str]
 
 def term_frequencies(documents: DataFrame, text: str, terms: list[str]) -> tuple[dict[str, int], int]:
     """Over all documents: how many hold each of the terms, and how many there are."""
-    import pyarrow as pa
-
     def count(batches):
         known, found, total = KnownTerms(terms), Counter(), 0
         for batch in batches:

@@ -22,13 +22,14 @@ from boxtally.operators.matching import AMOUNT
 from boxtally.profiles import MAPPING_DIMENSIONS
 
 CODE = T.WIDE_CODE
-SIGNED_SUM = rf"{CODE}(?:\s*[+-]\s*{CODE})*"
+# Possessive repeats keep the matcher from recursing once per term of a long equation.
+SIGNED_SUM = rf"{CODE}(?:\s*[+-]\s*{CODE})*+"
 GROUP_NAME = "[A-Za-z0-9]+"
 FACTOR = (
     rf"(?:\(\s*{SIGNED_SUM}\s*\)"
     rf"|\[\s*CountryGroup\s*:\s*{GROUP_NAME}\s*\(\s*{SIGNED_SUM}\s*\)\s*\])"
 )
-SHAPE = rf"^\s*(?:{SIGNED_SUM}|{FACTOR}(?:\s*[*/]\s*{FACTOR})*)\s*$"
+SHAPE = rf"^\s*(?:{SIGNED_SUM}|{FACTOR}(?:\s*[*/]\s*{FACTOR})*+)\s*$"
 # One factor with its leading operator: 1 operator, 2 plain body, 3 group, 4 scoped body.
 FACTOR_PARTS = (
     rf"([*/]?)\s*(?:\(\s*({SIGNED_SUM})\s*\)"

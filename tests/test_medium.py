@@ -110,3 +110,10 @@ def test_medium_values_per_bank_group_match_brute_force(spark, base):
     assert set(got) == set(want)
     bad = [(k, got[k], want[k]) for k in want if not close(got[k][0], want[k][0])]
     assert not bad, bad[:5]
+
+
+def test_very_long_equations_are_read(spark):
+    plain = "FRbox1" + " + FRbox2" * 5000
+    equations = spark.createDataFrame([("plain", plain), ("ratio", f"({plain}) / ({plain})")], "aggregate_name string, equation string")
+    counts = {r.aggregate_name: r["count"] for r in medium_terms(equations).groupBy("aggregate_name").count().collect()}
+    assert counts == {"plain": 5001, "ratio": 10002}

@@ -111,15 +111,22 @@ def fact_cells(positions: DataFrame, profile: Profile, keys: tuple[str, ...] = (
 
     For scoped profiles a cell keeps only the scopes admitting its bank group,
     not the bank group itself, so bank groups with the same admissions share
-    a cell.
+    a cell.  Labels are stripped from cells, not from positions.
     """
-    group = list(profile.dimensions) + [k for k in keys if k not in profile.dimensions]
+    keys = tuple(k for k in keys if k not in profile.dimensions)
     if profile.bank_scope:
         positions = with_scopes(positions, bank_groups)
-        group.append("_scopes")
-    return positions.groupBy(*group).agg(
+        keys += ("_scopes",)
+    cells = positions.groupBy(*profile.dimensions, *keys).agg(
         F.sum(AMOUNT).alias("amount"), F.count(F.lit(1)).alias("n_rows")
     )
+    return coarser_cells(cells, profile, keys) if profile.strip_labels else cells
+
+
+def coarser_cells(cells: DataFrame, profile: Profile, keys: tuple[str, ...]) -> DataFrame:
+    """Cells summed again per combination of the values that the profile compares, and keys."""
+    return cells.withColumns({d: dimension_value(d, profile) for d in profile.dimensions}).groupBy(
+        *profile.dimensions, *keys).agg(F.sum("amount").alias("amount"), F.sum("n_rows").alias("n_rows"))
 
 
 def match_signatures(facts: DataFrame, signature_rows: DataFrame, profile: Profile) -> DataFrame:
@@ -199,17 +206,16 @@ def aggregate_matches(current: DataFrame, mapping: DataFrame, positions: DataFra
     positions and never evaluates a signature per row.
     """
     table = signature_table(current, mapping, profile, bank_groups)
-    keys = list(profile.dimensions) + (["bank_group"] if profile.bank_scope else [])
-    cells = positions.select(*keys).distinct()
+    compared = [dimension_value(d, profile).alias(f"_{d}") for d in profile.dimensions]
+    scope = ["bank_group"] if profile.bank_scope else []
+    cells = positions.select(*compared, *scope).distinct().withColumnsRenamed({f"_{d}": d for d in profile.dimensions})
     if profile.bank_scope:
         cells = with_scopes(cells, bank_groups)
     pairs = match_signatures(cells, evaluated(table), profile).alias("c")
     wanted = ["position_id", "loaded_at", "boxc", "bank_group", AMOUNT]
-    rows = positions.select(*dict.fromkeys(wanted + keys)).alias("p")
-    on = [
-        F.col(f"p.{k}").eqNullSafe(F.col(f"c.{k}")) if k == "bank_group" else F.col(f"p.{k}") == F.col(f"c.{k}")
-        for k in keys
-    ]
+    rows = positions.select(*wanted, *compared).alias("p")
+    on = [F.col(f"p._{d}") == F.col(f"c.{d}") for d in profile.dimensions] + [
+        F.col(f"p.{k}").eqNullSafe(F.col(f"c.{k}")) for k in scope]
     joined = rows.join(pairs, reduce(and_, on), "inner")
     return joined.select(F.col("c.aggregate_name").alias("aggregate_name"), *[F.col(f"p.{c}") for c in wanted])
 
@@ -223,50 +229,55 @@ def values_by_key(current: DataFrame, mapping: DataFrame, positions: DataFrame,
     )
 
 
+def per_country_group(rows: DataFrame, country_groups: DataFrame, total: str) -> DataFrame:
+    """Each row once per group of its country and once for ``total``, as ``group_name``."""
+    members = country_groups.groupBy("country").agg(F.collect_set("group_name").alias("_groups"))
+    groups = F.concat(F.array(F.lit(total)), F.coalesce("_groups", F.array().cast("array<string>")))
+    return rows.join(members, "country", "left").withColumn("group_name", F.explode(groups)).drop("_groups")
+
+
 def values_by_country_group(current: DataFrame, mapping: DataFrame, positions: DataFrame,
                             country_groups: DataFrame, group_names: list[str]) -> DataFrame:
     """Full-profile value per (evaluated aggregate, country group), plus 'Total'.
 
-    ``country_groups`` is a fixed membership list and is broadcast; a position
-    whose country is in two groups counts in both.  ``group_names`` lists the
-    groups to report, so every evaluated aggregate gets a row per group.
+    A position whose country is in two groups counts in both, one without a
+    known country only in the total.  ``group_names`` lists the groups to
+    report, so every evaluated aggregate gets a row per group.
     """
     table = signature_table(current, mapping, FULL)
     matched = match_signatures(fact_cells(positions, FULL, keys=("country",)), evaluated(table), FULL)
     by_country = matched.groupBy("aggregate_name", "country").agg(F.sum("amount").alias("amount"))
-    members = country_groups.select("group_name", "country").distinct()
-    grouped = by_country.join(F.broadcast(members), "country").groupBy("aggregate_name", "group_name").agg(
+    grouped = per_country_group(by_country, country_groups, "Total").groupBy("aggregate_name", "group_name").agg(
         F.sum("amount").alias("value")
     )
-    total = by_country.groupBy("aggregate_name").agg(F.sum("amount").alias("value")).select(
-        "aggregate_name", F.lit("Total").alias("group_name"), "value"
-    )
     names = sorted(set(group_names) | {"Total"})
     grid = evaluated(table).select(
         "aggregate_name", F.explode(F.array(*[F.lit(n) for n in names])).alias("group_name")
     )
-    return grid.join(grouped.unionByName(total), ["aggregate_name", "group_name"], "left").select(
+    return grid.join(grouped, ["aggregate_name", "group_name"], "left").select(
         "aggregate_name", "group_name", F.col("value").cast(VALUE_TYPE).alias("value")
     )
 
 
 def cross_product_overcount(current: DataFrame, mapping: DataFrame, positions: DataFrame,
                             bank_groups: DataFrame) -> DataFrame:
-    """Positions booked to an aggregate's own boxes against both merged rules."""
-    table = signature_table(current, mapping, FULL)
-    ok = evaluated(table)
-    by_box = positions.groupBy("boxc").agg(F.sum(AMOUNT).alias("amount"), F.count(F.lit(1)).alias("n_rows"))
-    own = ok.select("aggregate_name", F.explode("boxc").alias("boxc")).join(by_box, "boxc").groupBy(
-        "aggregate_name"
-    ).agg(F.sum("amount").alias("box_value"), F.sum("n_rows").alias("n_box"))
-    full = aggregate_values(current, mapping, positions, FULL, with_counts=True).select(
-        "aggregate_name", F.col("value").alias("full_value"), F.col("n_matched").alias("n_full")
-    )
-    template = aggregate_values(current, mapping, positions, TEMPLATE, bank_groups, with_counts=True).select(
-        "aggregate_name", F.col("value").alias("template_value"), F.col("n_matched").alias("n_template")
-    )
-    out = ok.select("aggregate_name").join(own, "aggregate_name", "left").join(
-        full, "aggregate_name", "left").join(template, "aggregate_name", "left")
+    """Positions booked to an aggregate's own boxes against both merged rules.
+
+    The facts are summed into one set of cells.  What the full rule admits lies in
+    the aggregate's own boxes, so one join on the box gives both of these sums.
+    """
+    ok = evaluated(signature_table(current, mapping, FULL))
+    cells = fact_cells(with_scopes(positions, bank_groups), FULL, ("_scopes",))
+    signatures = ok.select("aggregate_name", F.explode("boxc").alias("_box"),
+                           *[F.col(d).alias(f"_s_{d}") for d in FULL.dimensions])
+    inside = reduce(and_, [F.array_contains(f"_s_{d}", F.col(d)) for d in FULL.dimensions])
+    own = cells.join(signatures, F.col("boxc") == F.col("_box")).groupBy("aggregate_name").agg(
+        F.sum("amount").alias("box_value"), F.sum("n_rows").alias("n_box"),
+        F.sum(F.when(inside, F.col("amount"))).alias("full_value"), F.sum(F.when(inside, F.col("n_rows"))).alias("n_full"))
+    template_table = evaluated(signature_table(current, mapping, TEMPLATE, bank_groups))
+    template = match_signatures(coarser_cells(cells, TEMPLATE, ("_scopes",)), template_table, TEMPLATE).groupBy(
+        "aggregate_name").agg(F.sum("amount").alias("template_value"), F.sum("n_rows").alias("n_template"))
+    out = ok.select("aggregate_name").join(own, "aggregate_name", "left").join(template, "aggregate_name", "left")
     return out.select(
         "aggregate_name",
         F.col("box_value").cast(VALUE_TYPE).alias("box_value"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxtally.functions import text as T
-from boxtally.operators.matching import AMOUNT
+from boxtally.operators.matching import AMOUNT, per_country_group
 from boxtally.profiles import MAPPING_DIMENSIONS
 
 CODE = T.WIDE_CODE
@@ -96,14 +96,8 @@ def box_group_values(mapping: DataFrame, positions: DataFrame, country_groups: D
     cells = positions.groupBy(*MAPPING_DIMENSIONS, "country", *keys).agg(F.sum(AMOUNT).alias("amount"))
     boxes = mapping.select(*MAPPING_DIMENSIONS).distinct()
     per_country = cells.join(boxes, list(MAPPING_DIMENSIONS)).select("boxc", "country", *keys, "amount")
-    total = per_country.groupBy("boxc", *keys).agg(F.sum("amount").alias("value")).select(
-        "boxc", F.lit(ALL_COUNTRIES).alias("country_group"), *keys, "value"
-    )
-    members = country_groups.select(F.col("group_name").alias("country_group"), "country").distinct()
-    grouped = per_country.join(F.broadcast(members), "country").groupBy("boxc", "country_group", *keys).agg(
-        F.sum("amount").alias("value")
-    )
-    return total.unionByName(grouped)
+    return per_country_group(per_country, country_groups, ALL_COUNTRIES).groupBy(
+        "boxc", F.col("group_name").alias("country_group"), *keys).agg(F.sum("amount").alias("value"))
 
 
 def medium_status(terms: DataFrame, current: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -158,19 +152,16 @@ def medium_values_by_key(current: DataFrame, mapping: DataFrame, positions: Data
     values = box_group_values(mapping, positions, country_groups, (key,))
     keyed = terms.withColumn("_group", F.coalesce("country_group", F.lit(ALL_COUNTRIES)))
     hits = keyed.join(values.withColumnRenamed("country_group", "_group"), ["boxc", "_group"])
-    present = hits.select("aggregate_name", key).distinct().alias("p")
-    factor_list = terms.select("aggregate_name", "factor_index", "role").distinct().alias("f")
-    grid = present.join(factor_list, "aggregate_name").select("aggregate_name", key, "factor_index", "role").alias("g")
     sums = hits.groupBy("aggregate_name", key, "factor_index").agg(
         F.sum(F.col("sign") * F.col("value")).alias("factor_value")
-    ).alias("s")
-    on = [F.col("g.aggregate_name") == F.col("s.aggregate_name"), F.col(f"g.{key}").eqNullSafe(F.col(f"s.{key}")),
-          F.col("g.factor_index") == F.col("s.factor_index")]
-    factors = grid.join(sums, on, "left").select(
-        F.col("g.aggregate_name").alias("aggregate_name"), F.col(f"g.{key}").alias(key),
-        F.col("g.factor_index").alias("factor_index"), F.col("g.role").alias("role"),
-        F.coalesce(F.col("s.factor_value"), F.lit(0)).alias("factor_value"),
     )
+    # One group holds the factors of one equation, bounded by its text.
+    found = sums.groupBy("aggregate_name", key).agg(
+        F.map_from_entries(F.collect_list(F.struct("factor_index", "factor_value"))).alias("found"))
+    factor_list = terms.select("aggregate_name", "factor_index", "role").distinct()
+    factors = found.join(factor_list, "aggregate_name").select(
+        "aggregate_name", key, "factor_index", "role",
+        F.coalesce(F.element_at("found", F.col("factor_index")), F.lit(0)).alias("factor_value"))
     out = combine_factors(factors, (key,)).join(status, "aggregate_name")
     return out.where(F.col("status").isin("ok", "partial")).select("aggregate_name", key, "value", "status")
 

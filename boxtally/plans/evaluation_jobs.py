@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from boxtally.operators import matching as M
 from boxtally.operators import medium as D
+from boxtally.operators import movements as V
 from boxtally.operators import resolution as R
 from boxtally.operators import restatements as Rs
 from boxtally.operators import signatures as S
@@ -183,19 +184,12 @@ def template_values_per_period(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def aggregate_value_movements(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Month-on-month change of every aggregate's full-profile value.
-
-    Each month is joined with the previous month end of the same aggregate (an
-    equi-join on the series, not a window); a month without positions before
-    it has a NULL previous value and change.
-    """
-    per = M.values_by_key(_current(spark, base_dir), _t(spark, base_dir, "box_mapping"),
-                          _t(spark, base_dir, "positions"), "reporting_date").select(
-        "aggregate_name", "reporting_date", "value")
-    previous = per.select("aggregate_name", F.col("reporting_date").alias("previous_date"),
-                          F.col("value").alias("previous_value"))
-    keyed = per.withColumn("previous_date", F.last_day(F.add_months("reporting_date", -1)))
-    return keyed.join(previous, ["aggregate_name", "previous_date"], "left").select(
-        "aggregate_name", "reporting_date", "value", "previous_value",
-        (F.col("value") - F.col("previous_value")).cast(M.VALUE_TYPE).alias("change"),
-    )
+    """Change of every aggregate's full-profile value since the previous reporting date."""
+    return V.aggregate_value_movements(_current(spark, base_dir), _t(spark, base_dir, "box_mapping"),
+                                       _t(spark, base_dir, "positions"))
+
+
+def box_movements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The boxes behind every movement of an aggregate, the one that moved most first."""
+    return V.box_movements(_current(spark, base_dir), _t(spark, base_dir, "box_mapping"),
+                           _t(spark, base_dir, "positions"))

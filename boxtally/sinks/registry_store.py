@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxtally.sinks.named_files import folder_exists
+
 
 def append_definitions(definitions: DataFrame, path: str) -> None:
     """Append rows; new columns are accepted and old files are never rewritten."""
@@ -13,3 +15,11 @@ def append_definitions(definitions: DataFrame, path: str) -> None:
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
     """Read the registry, merging schemas so columns added later read NULL in old rows."""
     return spark.read.option("mergeSchema", True).parquet(path)
+
+
+def append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows whose keys are not stored yet; without such rows, no file is written."""
+    if folder_exists(rows.sparkSession, path):
+        rows = rows.join(rows.sparkSession.read.parquet(path).select(*keys), keys, "left_anti").select(*rows.columns)
+    if not rows.isEmpty():
+        rows.write.mode("append").parquet(path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Tables the jobs read, each stored as <folder>/<name>.parquet.
 TABLE_NAMES = (
-    "positions", "box_mapping", "mapping_documents", "equations",
+    "positions", "box_mapping", "box_mapping_revisions", "mapping_documents", "equations",
     "registry", "bank_groups", "country_groups",
 )
 

@@ -1,9 +1,10 @@
 """Toxicity by the nearest labelled examples.
 
 Texts are TF-IDF vectors over terms that labelled texts link to toxicity or to its
-absence: words, and beginnings of words, which catch compounds and inflections.  The examples lie in an inverted index cut into blocks; each block knows
-the largest weight of every word in it, so blocks that can't hold one of the
-nearest examples are skipped and the result is exact.  The neighbours vote by
+absence: words, and beginnings of words, which catch compounds and inflections.
+The examples lie in an inverted index cut into blocks; each block knows the largest
+weight of every term in it, so blocks that can't hold one of the nearest examples
+are skipped and the result is exact.  The neighbours vote by
 closeness, and a logistic curve turns votes into probabilities.
 """
 
@@ -24,6 +25,7 @@ from boxtally.sources.tables import read_table
 
 WORDS = re.compile(r"[^\W_]+").findall
 BLOCK = 64
+BLOCKS_AT_ONCE = 4
 NEIGHBOURS = 15
 CACHED_QUERIES = 50_000
 CACHED_WORDS = 300_000
@@ -31,19 +33,36 @@ CACHED_WORDS = 300_000
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples by word, in blocks of BLOCK; examples with equal vectors are one entry with summed labels."""
+    """Labelled examples by term, in blocks of BLOCK; examples with equal vectors are one entry with summed labels.
+
+    `postings` holds, per block and term, the weight of each of the block's entries.
+    """
 
     idf: dict[str, float]
-    postings: dict[str, dict[int, list[tuple[int, float]]]] = field(default_factory=dict)
-    largest: dict[str, dict[int, float]] = field(default_factory=dict)
+    postings: np.ndarray | None = None
+    largest: np.ndarray | None = None
     entries: list[tuple[float, float, int, int]] = field(default_factory=list)  # toxic weight, weight, smallest key, examples
     plain_rate: float = 0.0
     curve: tuple[float, float] = (1.0, 0.0)
 
-    def vector(self, counts: dict[str, int]) -> dict[str, float]:
-        values = {w: (1 + np.log(n)) * self.idf[w] for w, n in counts.items()}
-        norm = np.sqrt(sum(v * v for v in values.values()))
-        return {w: float(v / norm) for w, v in values.items()} if norm else {}
+    def __post_init__(self):
+        self.places = {term: at for at, term in enumerate(self.idf)}
+
+    def __getstate__(self) -> dict:
+        """Postings travel to the tasks without their zeros."""
+        filled = np.flatnonzero(self.postings)
+        return self.__dict__ | {"postings": (self.postings.shape, filled, self.postings.ravel()[filled])}
+
+    def __setstate__(self, state: dict) -> None:
+        shape, filled, weights = state["postings"]
+        self.__dict__ |= state | {"postings": np.zeros(shape)}
+        self.postings.ravel()[filled] = weights
+
+    def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the terms, and their TF-IDF weights scaled to length 1."""
+        terms = sorted(counts)
+        values = np.array([(1 + np.log(counts[t])) * self.idf[t] for t in terms])
+        return np.array([self.places[t] for t in terms], dtype=int), values / max(np.sqrt(values @ values), 1e-300)
 
     def add(self, examples: list[tuple[int, float, float, dict[str, int]]]) -> None:
         """Index (key, toxic, weight, word counts); similar examples are put into one block."""
@@ -53,29 +72,36 @@ class ExampleIndex:
         plain = alike.pop((), [])
         whole = sum(w for *_, w in plain)
         self.plain_rate = sum(t * w for _, t, w in plain) / whole if whole else 0.0
+        self.postings = np.zeros((-(-len(alike) // BLOCK), len(self.idf), BLOCK))
         for at, (counts, members) in enumerate(sorted(alike.items())):
             self.entries.append((sum(t * w for _, t, w in members), sum(w for *_, w in members), min(members)[0], len(members)))
-            for word, value in self.vector(dict(counts)).items():
-                self.postings.setdefault(word, {}).setdefault(at // BLOCK, []).append((at, value))
-                blocks = self.largest.setdefault(word, {})
-                blocks[at // BLOCK] = max(blocks.get(at // BLOCK, 0.0), value)
-
-    def nearest(self, query: dict[str, float], k: int = NEIGHBOURS, without: int = -1) -> list[tuple[float, int]]:
-        """The k entries with the largest cosine (similarity, entry), ties to the smaller entry."""
-        bounds = defaultdict(float)
-        for word, value in query.items():
-            for block, most in self.largest.get(word, {}).items():
-                bounds[block] += value * most
-        best: list[tuple[float, int]] = []
-        for block, bound in sorted(bounds.items(), key=lambda b: (-b[1], b[0])):
-            if len(best) == k and bound < -best[-1][0] - 1e-12:
+            terms, values = self.vector(dict(counts))
+            self.postings[at // BLOCK, terms, at % BLOCK] = values
+        self.largest = self.postings.max(axis=2).T
+
+    def nearest(self, query: tuple[np.ndarray, np.ndarray], k: int = NEIGHBOURS, without: int = -1) -> list[tuple[float, int]]:
+        """The k entries with the largest cosine (similarity, entry), ties to the smaller entry.
+
+        Blocks come in the order of the largest cosine they may hold, a few at a
+        time, until none of the rest can change the result.
+        """
+        terms, values = query
+        if not len(terms):
+            return []
+        bounds = values @ self.largest[terms]
+        order = np.argsort(-bounds, kind="stable")
+        scores, entries = np.empty(0), np.empty(0, dtype=int)
+        for start in range(0, len(order), BLOCKS_AT_ONCE):
+            blocks = order[start:start + BLOCKS_AT_ONCE]
+            if bounds[blocks[0]] <= 0 or len(entries) == k and bounds[blocks[0]] < scores[-1] - 1e-12:
                 break
-            scores = defaultdict(float)
-            for word, value in query.items():
-                for at, weight in self.postings.get(word, {}).get(block, ()):
-                    scores[at] += value * weight
-            best = sorted(best + [(-s, at) for at, s in scores.items() if at != without])[:k]
-        return [(-s, at) for s, at in best]
+            found = (values @ self.postings[blocks[:, None], terms]).ravel()
+            at = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+            hit = (found > 0) & (at != without)
+            scores, entries = np.concatenate([scores, found[hit]]), np.concatenate([entries, at[hit]])
+            best = np.lexsort((entries, -scores))[:k]
+            scores, entries = scores[best], entries[best]
+        return list(zip(scores.tolist(), entries.tolist()))
 
     def vote(self, near: list[tuple[float, int]]) -> float:
         """Toxic share among the neighbours, each weighing its squared similarity.
@@ -92,13 +118,10 @@ class ExampleIndex:
     def calibrate(self) -> None:
         """Fit the curve on the entries' votes, by Newton steps on the log loss; an entry of one example doesn't vote for itself."""
         votes, toxic, whole = [self.plain_rate], [self.plain_rate], [1.0]
-        rows: dict[int, dict[str, float]] = defaultdict(dict)
-        for word, blocks in self.postings.items():
-            for block in blocks.values():
-                for at, value in block:
-                    rows[at][word] = value
-        for at, query in sorted(rows.items()):
-            votes.append(self.vote(self.nearest(query, without=at if self.entries[at][3] == 1 else -1)))
+        for at, entry in enumerate(self.entries):
+            weights = self.postings[at // BLOCK, :, at % BLOCK]
+            terms = np.flatnonzero(weights)
+            votes.append(self.vote(self.nearest((terms, weights[terms]), without=at if entry[3] == 1 else -1)))
             toxic.append(self.entries[at][0])
             whole.append(self.entries[at][1])
         x, y, n = (np.array(v, dtype=float) for v in (votes, toxic, whole))

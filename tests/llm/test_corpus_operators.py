@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import pickle
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from boxtally.llm.language_id import fit_languages, predict_languages
 from boxtally.llm.line_dedup import dedup_lines, repeated_lines
 from boxtally.llm.minhash_dedup import near_duplicates
 from boxtally.llm.source_mix import mix_sources
-from boxtally.llm.toxicity import fit_toxicity, score_toxicity
+from boxtally.llm.toxicity import ExampleIndex, fit_toxicity, score_toxicity
 from boxtally.llm.vector_search import nearest_neighbours
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, score string"
@@ -124,6 +126,24 @@ def test_toxicity_of_held_out_texts(spark):
     assert {r.predicted for r in score_toxicity(frame, untaught).collect()} <= {0, 1}
 
 
+def test_nearest_examples_equal_brute_force():
+    # Made-up examples: random counts of forty terms.
+    rng = np.random.default_rng(3)
+    draw = lambda: {f"t{t}": int(rng.integers(1, 4)) for t in rng.choice(40, rng.integers(1, 6), replace=False)}
+    index = ExampleIndex({f"t{t}": 0.5 + t / 10 for t in range(40)})
+    index.add([(i, i % 2, 1.0, draw()) for i in range(900)])
+    index = pickle.loads(pickle.dumps(index))
+    dense = index.postings.transpose(0, 2, 1).reshape(-1, 40)
+    for _ in range(50):
+        terms, values = index.vector(draw())
+        cosines = dense[:, terms] @ values
+        got = index.nearest((terms, values))
+        assert np.allclose([s for s, _ in got], np.sort(cosines)[::-1][:len(got)])
+        assert np.allclose([cosines[at] for _, at in got], [s for s, _ in got])
+        assert len(got) == min(15, int((cosines > 0).sum()))
+    assert index.nearest(index.vector({})) == []
+
+
 def test_nearest_neighbours_equal_brute_force(spark):
     draw = random.Random(4)
     vectors = {i: [draw.gauss(0, 1) for _ in range(6)] for i in range(300)}

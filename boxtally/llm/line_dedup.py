@@ -1,9 +1,10 @@
-"""Near-duplicate lines removed through a deletion-neighbourhood join.
+"""Repeated lines removed: exact copies by hash, near duplicates through a deletion-neighbourhood join.
 
-Two lines are near duplicates if their edit distance over words is at most one:
+Copies go however short they are.  Two longer lines are near duplicates if their edit distance over words is at most one:
 one word changed, added or missing.  Every line emits the hashes of its variants
 with one word left out; lines that share a variant are joined, the distance is
-verified on the words, and only the earliest line stays.
+verified on the words, and only the earliest line stays.  Scripts written without
+spaces have no words to tell apart, so there each character counts as one.
 
 Variants of all lines would outweigh the text.  A line is spared them if neither
 its first nor its last half occurs in another line: one edit leaves one of the
@@ -18,13 +19,25 @@ from pyspark.sql import functions as F
 from boxtally.llm.rows import written
 from boxtally.sources.tables import read_table
 
+# One changed word makes another line of a short one: near duplicates have so many words, or so many characters
+# where the script has no spaces (about five words).
 MIN_WORDS = 5
+MIN_CHARS = 10
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 
 
 def words_of(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(r"[^\x20\x09-\x0D]+"), 0)
 
 
+def parts_of(line: Column, words: Column) -> Column:
+    """The words of the line, with every character of an unspaced script on its own."""
+    # Such characters take three bytes or more, so most lines need no search for them.
+    unspaced = (F.octet_length(line) >= F.char_length(line) + 2) & line.rlike(f"[{UNSPACED}]")
+    return F.when(unspaced, F.regexp_extract_all(line, F.lit(rf"[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]+"), 0)).otherwise(words)
+
+
 def anchors(words: Column, count: Column) -> Column:
     """Hashes of the first and last m words, m being the largest power of two up to half the line.
 
@@ -39,15 +52,16 @@ def anchors(words: Column, count: Column) -> Column:
 
 
 def line_keys(documents: DataFrame) -> DataFrame:
-    """One row per line of (doc, text): doc, line (from 0), its hash (null under MIN_WORDS words) and its anchors.
+    """One row per line of (doc, text): doc, line (from 0), its hash (null without a word) and its anchors (null if too short for near duplicates).
 
-    Short lines are left in: filtering them here would split every line into words twice.
+    Blank lines are left in: filtering them here would split every line into words twice.
     """
     lines = documents.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    counted = lines.withColumn("words", words_of(F.col("content"))).withColumn("n", F.size("words"))
-    long = F.col("n") >= MIN_WORDS
-    return counted.select("doc", "line", F.when(long, F.xxhash64("words")).alias("hash"),
-                          F.when(long, anchors(F.col("words"), F.col("n"))).alias("anchors"))
+    split = lines.withColumn("words", words_of(F.col("content"))).withColumn("parts", parts_of(F.col("content"), F.col("words")))
+    counted = split.withColumn("n", F.size("parts"))
+    long = (F.size("words") >= MIN_WORDS) | (F.col("n") >= MIN_CHARS)
+    return counted.select("doc", "line", F.when(F.size("words") > 0, F.xxhash64("words")).alias("hash"),
+                          F.when(long, anchors(F.col("parts"), F.col("n"))).alias("anchors"))
 
 
 def without(words: Column, at: Column) -> Column:
@@ -97,7 +111,7 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     """Per document that loses lines: key and removed, the sorted numbers (from 0) of its lines to remove.
 
     A line goes if an equal or near-equal line stands earlier, by key and then by
-    line number.  Lines under five words stay.  Null and empty texts lose nothing.
+    line number.  Blank lines stay.  Null and empty texts lose nothing.
     Rows with an equal key count as one document and lose the same lines; rows
     with a null key take no part.
     """
@@ -113,7 +127,8 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     wanted = meeting.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list("first.line").alias("wanted"))
     candidates = written(
         keyed.join(wanted, "doc").select("doc", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("line"))
-        .select("doc", "line", words_of(F.get("lines", F.col("line"))).alias("words")), "near-lines")
+        .select("doc", "line", F.get("lines", F.col("line")).alias("content"))
+        .select("doc", "line", parts_of(F.col("content"), words_of(F.col("content"))).alias("words")), "near-lines")
     return again.union(near_duplicates(candidates)).groupBy(F.col("doc").alias(key)).agg(
         F.sort_array(F.collect_set("line")).alias("removed"))
 

@@ -67,12 +67,25 @@ def test_repeated_lines(spark):
     texts = [line, line + "\nshort line", "x\n" + line.replace("four", "4"), line + " eight\nother words stand in this line",
              line.replace("one two", "1 2"), "short line", None, ""]
     frame = spark.createDataFrame([(i, t, None, None, "x") for i, t in enumerate(texts)], DOCUMENTS)
-    assert {r.doc_id: r.removed for r in repeated_lines(frame).collect()} == {1: [0], 2: [1], 3: [0]}
+    assert {r.doc_id: r.removed for r in repeated_lines(frame).collect()} == {1: [0], 2: [1], 3: [0], 5: [0]}
     kept = {r.doc_id: r.text for r in dedup_lines(frame).collect()}
-    assert kept == {0: line, 1: "short line", 2: "x", 3: "other words stand in this line", 4: texts[4], 5: "short line", 6: None, 7: ""}
+    assert kept == {0: line, 1: "short line", 2: "x", 3: "other words stand in this line", 4: texts[4], 5: "", 6: None, 7: ""}
     assert dedup_lines(frame.limit(0)).count() == 0
 
 
+def removed_lines(spark, lines):
+    """The numbers of the lines that go if each is a document of its own."""
+    frame = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    return sorted(r.doc_id for r in repeated_lines(frame).collect())
+
+
+def test_short_and_unspaced_lines_repeat_too(spark):
+    lines = ["Read more", "Read less", "Read more", "Home", "Away", " Home ", "", " ", " ", "",
+             "本网站使用饼干来改善您的体验", "版权所有", "本网站使用饼干来改善您的体验", "本网站使用饼干来改善你的体验", "版权没有", "版权所有",
+             "今天我们去公园散步然后回家吃饭"]
+    assert removed_lines(spark, lines) == [2, 5, 12, 13, 15]
+
+
 def test_source_mix_reaches_capped_targets(spark):
     draw = random.Random(1)
     rows = [(i, " ".join(["w"] * draw.randrange(1, 60)), None, draw.choice(["a", "b", "b", "b", "c", None]), "x") for i in range(600)]

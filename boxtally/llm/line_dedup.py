@@ -72,18 +72,14 @@ def without(words: Column, at: Column) -> Column:
 
 def near_duplicates(candidates: DataFrame) -> DataFrame:
     """The (doc, line) of candidates (doc, line, words) that have an earlier near duplicate."""
-    # A line's hash joins the hashes of its neighbouring word pairs, so leaving a word out takes three of them.
-    pair = lambda a, b: F.xxhash64(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit("")))
-    words, gap, size = F.col("words"), F.col("gap"), F.size("words")
-    whole_line = F.aggregate(F.sequence(F.lit(0), size), F.lit(0).cast("long"),
-                             lambda sum, i: sum.bitwiseXOR(pair(F.get(words, i - 1), F.get(words, i))))
-    gaps = candidates.withColumn("all", whole_line).select(
-        "doc", "line", "words", "all", F.explode(F.sequence(F.lit(-1), size - 1)).alias("gap"))
-    before, left_out, after = F.get(words, gap - 1), F.get(words, gap), F.get(words, gap + 1)
-    rest = F.when(gap < 0, F.xxhash64("all", size)).otherwise(F.xxhash64(
-        F.col("all").bitwiseXOR(pair(before, left_out)).bitwiseXOR(pair(left_out, after)).bitwiseXOR(pair(before, after)),
-        size - 1))
-    hashed = gaps.select("doc", "line", "gap", rest.alias("rest"))
+    # Each word becomes eight bytes, so leaving one out is a cut at a known place, and only equal word sequences share a hash.
+    codes, gap = F.col("codes"), F.col("gap")
+    coded = candidates.select("doc", "line", F.size("words").alias("n"), F.unhex(F.array_join(
+        F.transform("words", lambda word: F.lpad(F.hex(F.xxhash64(word)), 16, "0")), "")).alias("codes"))
+    rest = F.when(gap < 0, codes).otherwise(
+        F.concat(F.substring(codes, F.lit(1), 8 * gap), F.substring(codes, 8 * gap + 9, F.octet_length(codes))))
+    hashed = coded.select("doc", "line", "codes", F.explode(F.sequence(F.lit(-1), F.col("n") - 1)).alias("gap")).select(
+        "doc", "line", "gap", F.xxhash64(rest).alias("rest"))
     # A changed word leaves the same gap in both lines (slot = gap); an added one leaves a gap in the longer line only.
     slots = F.when(F.col("gap") < 0, F.array(F.lit(-1))).otherwise(F.array(F.lit(-1), F.col("gap")))
     variants = hashed.select("doc", "line", "gap", F.explode(slots).alias("slot"), "rest").select(

@@ -86,6 +86,25 @@ def test_short_and_unspaced_lines_repeat_too(spark):
     assert removed_lines(spark, lines) == [2, 5, 12, 13, 15]
 
 
+def test_table_rows_with_repeated_cells(spark):
+    assert removed_lines(spark, ["| 1 | 1 | total | 40 |", "| 2 | 2 | total | 40 |", "| 2 | 2 | total | 41 |"]) == [2]
+
+
+def test_near_lines_of_few_words_equal_brute_force(spark):
+    rng = random.Random(3)
+    lines = [rng.choices("ab", k=rng.randint(5, 9)) for _ in range(60)] + [rng.choices("abcdef", k=rng.randint(5, 9)) for _ in range(400)]
+
+    def near(a, b):
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) <= 1
+        short, long = sorted((a, b), key=len)
+        return len(long) == len(short) + 1 and any(long[:i] + long[i + 1:] == short for i in range(len(long)))
+
+    wanted = [i for i, line in enumerate(lines) if any(near(line, other) for other in lines[:i])]
+    assert 0 < len(wanted) < len(lines)
+    assert removed_lines(spark, [" ".join(line) for line in lines]) == wanted
+
+
 def test_source_mix_reaches_capped_targets(spark):
     draw = random.Random(1)
     rows = [(i, " ".join(["w"] * draw.randrange(1, 60)), None, draw.choice(["a", "b", "b", "b", "c", None]), "x") for i in range(600)]

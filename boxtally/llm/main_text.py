@@ -3,7 +3,8 @@
 Each paragraph earns points for its length and commas and passes them to its
 ancestors, less to each further one.  A container's sum is discounted by the
 share of its text that is link text.  The best container is kept together with
-its siblings that hold text rather than links; page furniture is left out first.
+the article element around it and its siblings that hold text rather than links;
+page furniture is left out first.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ MARKS = frozenset(
 ARTICLE_POINTS = 25.0
 SIBLING_SHARE = 0.2
 LINK_LIMIT = 0.5
+FEW_LINKS = 0.2
 
 
 class Node:
@@ -145,10 +147,16 @@ def main_text(html: str | None) -> str:
         if node.tag in ("article", "main") and node.chars:
             node.points += ARTICLE_POINTS
     best = max(page.nodes, key=Node.score)
-    kept = {best}
+    # A long text outscores the article element that also holds its headings and lists.
+    around = best
+    while around and around.tag not in ("article", "main"):
+        around = around.parent
+    best = around or best
+    kept, parent = {best}, best.parent
+    whole = parent and (parent.tag in ("article", "main") or parent.linked < FEW_LINKS * parent.chars)
     for node in page.nodes:
-        if node.parent is best.parent and node.chars and node.linked < LINK_LIMIT * node.chars:
-            if node.tag in ("p", "pre", "blockquote") or node.score() >= SIBLING_SHARE * best.score():
+        if node.parent is parent and node.chars and node.linked < LINK_LIMIT * node.chars:
+            if whole or node.tag in ("p", "pre", "blockquote") or node.score() >= SIBLING_SHARE * best.score():
                 kept.add(node)
     texts = []
     for node, text in page.blocks:

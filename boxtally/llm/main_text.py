@@ -5,6 +5,9 @@ ancestors, less to each further one.  A container's sum is discounted by the
 share of its text that is link text.  The best container is kept together with
 the article element around it and its siblings that hold text rather than links;
 page furniture is left out first.
+
+Class names and forms can also stand around a whole page.  Such an element is not
+furniture if it holds the article element or most of the paragraphs.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ MARKS = frozenset(
     "consent contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter "
     "notice notification pagination popup promo promoted promotion related replies search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split())
+# Marks of text that readers add: it may be longer than the article.
+REPLIES = frozenset("comment comments disqus replies".split())
 ARTICLE_POINTS = 25.0
 SIBLING_SHARE = 0.2
 LINK_LIMIT = 0.5
@@ -41,21 +46,32 @@ FEW_LINKS = 0.2
 class Node:
     """A block of the page: its points, text length and link text length, its own and its descendants'."""
 
-    __slots__ = ("tag", "parent", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "points", "chars", "linked", "place", "replies", "held")
 
     def __init__(self, tag: str, parent: Node | None):
         self.tag, self.parent = tag, parent
         self.points, self.chars, self.linked = 0.0, 0, 0
+        self.place, self.replies = None, False  # where a marked element starts, and if its marks name replies
+        self.held = 0.0  # points of all paragraphs inside
 
     def score(self) -> float:
         return self.points * (1 - self.linked / self.chars) if self.chars else 0.0
 
 
+def is_paragraph(node: Node, text: str) -> bool:
+    return node.tag in ("p", "pre", "blockquote") or len(text) >= 100
+
+
 class PageTree(HTMLParser):
-    """Reads a page into text blocks, each under the node that holds it; unclosed tags end with their parent."""
+    """Reads a page into text blocks, each under the node that holds it; unclosed tags end with their parent.
+
+    Marked elements and forms are dropped unless they start at one of the `spared`
+    places.  Without such a set they are all read, as nodes with a place.
+    """
 
-    def __init__(self):
+    def __init__(self, spared: set[tuple[int, int]] | None = None):
         super().__init__(convert_charrefs=True)
+        self.spared = spared
         self.root = self.node = Node("", None)
         self.nodes, self.blocks = [self.root], []
         self.text: list[str] = []
@@ -69,23 +85,34 @@ class PageTree(HTMLParser):
             return
         if tag == "br":
             self.text.append(" ")
-        marked = tag in FURNITURE or tag not in ("html", "body", "article", "main") and any(
-            value and (name == "hidden" or name in ("class", "id", "role")
-                       and not MARKS.isdisjoint(re.split(r"[^a-z0-9]+", value.lower())))
-            for name, value in attrs)
-        if marked and tag not in VOID:
+        marks, hidden = set(), False
+        if tag not in ("html", "body", "article", "main"):
+            for name, value in attrs:
+                if value and name in ("class", "id", "role"):
+                    marks.update(MARKS.intersection(re.split(r"[^a-z0-9]+", value.lower())))
+                hidden = hidden or bool(value) and name == "hidden"
+        around = not hidden and (tag == "form" or marks and tag in BLOCKS - FURNITURE - VOID)
+        if around and self.spared is None:
+            self.open_node(tag)
+            self.node.place, self.node.replies = self.getpos(), not REPLIES.isdisjoint(marks)
+        elif around and self.getpos() in self.spared:
+            self.open_node(tag)
+        elif (marks or hidden or tag in FURNITURE) and tag not in VOID:
             if tag in BLOCKS:
                 self.end_block()
             self.dropped = [tag]
         elif tag == "a":
             self.links += 1
         elif tag in BLOCKS:
-            self.end_block()
-            if self.node.tag == "p" or tag == self.node.tag in ("li", "dt", "dd", "td", "th", "tr"):
-                self.node = self.node.parent
-            if tag not in VOID:
-                self.node = Node(tag, self.node)
-                self.nodes.append(self.node)
+            self.open_node(tag)
+
+    def open_node(self, tag):
+        self.end_block()
+        if self.node.tag == "p" or tag == self.node.tag in ("li", "dt", "dd", "td", "th", "tr"):
+            self.node = self.node.parent
+        if tag not in VOID:
+            self.node = Node(tag, self.node)
+            self.nodes.append(self.node)
 
     def handle_endtag(self, tag):
         if self.dropped:
@@ -123,8 +150,10 @@ class PageTree(HTMLParser):
             return
         self.blocks.append((self.node, text))
         points = 1 + text.count(",") + min(len(text) / 100, 3)
+        held = points * (1 - linked / len(text)) if is_paragraph(self.node, text) else 0.0
         node, step = self.node, 0
         while node:
+            node.held += held
             node.chars += len(text)
             node.linked += linked
             if step or node.tag not in ("p", "pre", "h1", "h2", "h3", "h4", "h5", "h6", "li", "td", "th"):
@@ -135,14 +164,44 @@ class PageTree(HTMLParser):
             node = node.parent
 
 
+def read_page(html: str, spared: set[tuple[int, int]] | None = None) -> PageTree:
+    page = PageTree(spared)
+    page.feed(html)
+    page.close()
+    page.end_block()
+    return page
+
+
+def wrappers(page: PageTree) -> set[tuple[int, int]]:
+    """Places of the marked elements that stand around the article's text rather than beside it."""
+    marks, inside = {page.root: 0}, {page.root: False}
+    for node in page.nodes[1:]:
+        marks[node] = marks[node.parent] + (node.place is not None)
+        inside[node] = inside[node.parent] or node.tag in ("article", "main")
+    # Comments and teasers can be article elements too, but have more marks around them.
+    articles = {node for node, text in page.blocks if inside[node] and is_paragraph(node, text)}
+    fewest = min((marks[node] for node in articles), default=0)
+    around = set()
+    for node in articles:
+        if marks[node] == fewest:
+            while node and node not in around:
+                around.add(node)
+                node = node.parent
+    found, total = set(), page.root.held
+    for node in page.nodes:
+        most = total - node.held < 1 if node.replies else node.held > total / 2
+        if node.place and node.held and (most or node in around):
+            found.add(node.place)
+    return found
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks joined by blank lines; an empty text if the page has none."""
     if not html:
         return ""
-    page = PageTree()
-    page.feed(html)
-    page.close()
-    page.end_block()
+    page = read_page(html)
+    if any(node.place for node in page.nodes):
+        page = read_page(html, wrappers(page))
     for node in page.nodes:
         if node.tag in ("article", "main") and node.chars:
             node.points += ARTICLE_POINTS

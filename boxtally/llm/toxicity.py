@@ -28,6 +28,7 @@ BLOCK = 64
 BLOCKS_AT_ONCE = 4
 NEIGHBOURS = 15
 CACHED_QUERIES = 50_000
+DRAW_BUCKETS = 64
 CACHED_WORDS = 300_000
 
 
@@ -163,9 +164,13 @@ def labelled_examples(documents: DataFrame, labels: DataFrame, key: str, text: s
     marked = labels.groupBy(F.col(key).alias("key")).agg(F.max(label).alias("toxic")).where("toxic IS NOT NULL")
     known = documents.select(F.col(key).alias("key")).distinct().join(marked, "key")
     sizes = known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n"))
-    draws = Window.partitionBy("toxic").orderBy(F.xxhash64(F.lit(5), "key"), "key")
-    drawn = known.withColumn("turn", F.row_number().over(draws)).where(F.col("turn") <= per_class)
-    drawn = drawn.join(sizes, "toxic").select("key", "toxic", F.greatest(F.lit(1.0), F.col("n") / per_class).alias("weight"))
+    # The first of a label are among the first of its buckets, so no task ranks all keys of a label.
+    order = F.xxhash64(F.lit(5), "key"), "key"
+    first = known.withColumn("bucket", F.pmod(F.xxhash64(F.lit(6), "key"), F.lit(DRAW_BUCKETS)))
+    for group in (["toxic", "bucket"], ["toxic"]):
+        turn = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        first = first.withColumn("turn", turn).where(F.col("turn") <= per_class).drop("turn")
+    drawn = first.join(sizes, "toxic").select("key", "toxic", F.greatest(F.lit(1.0), F.col("n") / per_class).alias("weight"))
     # Bounded by per_class and two labels.
     return documents.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(drawn), "key").select(
         "key", "toxic", "weight", "text")

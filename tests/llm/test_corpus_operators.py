@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import pickle
 import random
+import re
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from boxtally.llm.language_id import fit_languages, predict_languages
 from boxtally.llm.line_dedup import dedup_lines, repeated_lines
 from boxtally.llm.minhash_dedup import near_duplicates
 from boxtally.llm.source_mix import mix_sources
-from boxtally.llm.toxicity import ExampleIndex, fit_toxicity, score_toxicity
+from boxtally.llm.toxicity import ExampleIndex, fit_toxicity, labelled_examples, score_toxicity
 from boxtally.llm.vector_search import nearest_neighbours
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, score string"
@@ -158,6 +159,15 @@ def test_toxicity_of_held_out_texts(spark):
     assert {r.predicted for r in score_toxicity(frame, untaught).collect()} <= {0, 1}
 
 
+def test_examples_are_ranked_in_buckets_first(spark):
+    frame = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"), (F.col("id") % 3 == 0).cast("int").alias("toxic"))
+    examples = labelled_examples(frame, frame, "doc_id", "text", "toxic", 100)
+    ranked = frame.select("doc_id", "toxic", F.xxhash64(F.lit(5), "doc_id").alias("draw")).collect()
+    wanted = {r.doc_id for toxic in (0, 1) for r in sorted((r for r in ranked if r.toxic == toxic), key=lambda r: r.draw)[:100]}
+    assert {r.key for r in examples.collect()} == wanted
+    assert "hashpartitioning(toxic, bucket" in re.sub(r"#\d+L?", "", examples._jdf.queryExecution().toString())
+
+
 def test_nearest_examples_equal_brute_force():
     # Made-up examples: random counts of forty terms.
     rng = np.random.default_rng(3)

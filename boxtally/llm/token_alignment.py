@@ -9,63 +9,82 @@ counts of the whole corpus follow in a join, and go back to the documents by dig
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from boxtally.llm.rows import map_last_column, written
-from boxtally.llm.token_counts import byte_letters
+from boxtally.llm.token_counts import SPLIT, byte_letters
 from boxtally.sources.tables import read_table
 
 ALIGNED = ("n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
            "links array<struct<a:int,b:int,n:int>>")
 
 
+class TokenSide:
+    """What the ids of one tokenizer stand for: their bytes, lengths, and names followed by either of two separators."""
+
+    def __init__(self, tokens: dict[int, bytes], inner: str, last: str):
+        ids = range(max(tokens) + 1)
+        table = lambda values: np.array(values, dtype=object)
+        self.bytes = table([tokens.get(i, b"") for i in ids])
+        self.sizes = np.array([len(tokens.get(i, b"")) for i in ids])
+        self.names = table([f"{i}{inner}" for i in ids] + [f"{i}{last}" for i in ids])
+
+    def spells(self, ids: np.ndarray, whole: bytes) -> bool:
+        return b"".join(self.bytes[ids].tolist()) == whole
+
+
 class TokenAligner:
     """Aligns a byte-level BPE tokenizer (A) with a SentencePiece model (B)."""
 
     def __init__(self, vocabulary: str, model: bytes):
-        self.a = Tokenizer.from_str(vocabulary)
-        self.a.encode_special_tokens = True
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
+        spec = json.loads(vocabulary)
+        special = {t["id"] for t in spec["added_tokens"]}
         value = {letter: byte for byte, letter in enumerate(byte_letters())}
-        entries = {i: t for t, i in self.a.get_vocab(with_added_tokens=False).items()}
-        self.a_bytes = [bytes(value.get(c, 0) for c in entries.get(i, "")) for i in range(max(entries) + 1)]
-        pieces = range(self.b.get_piece_size())
-        self.b_bytes = [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in ((i, self.b.id_to_piece(i)) for i in pieces)]
-        self.a_sizes, self.b_sizes = (np.array([len(b) for b in side]) for side in (self.a_bytes, self.b_bytes))
-        self.a_names, self.b_names = ([str(i) for i in range(len(side))] for side in (self.a_bytes, self.b_bytes))
+        tokens = {i: bytes(map(value.__getitem__, t)) for t, i in spec["model"]["vocab"].items() if i not in special}
+        # Ids follow the order of the merges, so they are the ranks that this encoder asks for.
+        self.a = tiktoken.Encoding("a", pat_str=SPLIT, mergeable_ranks={t: i for i, t in tokens.items()}, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.side_a = TokenSide(tokens, ",", "|")
+        pieces = {i: self.b.id_to_piece(i) for i in range(self.b.get_piece_size())}
+        self.side_b = TokenSide({i: bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
+                                 for i, p in pieces.items()}, ",", ";")
 
     def align(self, text: str) -> tuple:
         """Token, group and link counts, digest of the groups, and each linked id pair with its number of links.
 
         Tokens that don't spell the text exactly can't be aligned: the text then has none.
         """
-        whole = b" " + text.encode()
-        a = self.a.encode(" " + text, add_special_tokens=False).ids
-        b = self.b.encode(text)
-        if b"".join([self.a_bytes[i] for i in a]) != whole or b"".join([self.b_bytes[i] for i in b]) != whole:
+        whole, side_a, side_b = b" " + text.encode(), self.side_a, self.side_b
+        a, b = np.array(self.a.encode_ordinary(" " + text)), np.array(self.b.encode(text))
+        if not (side_a.spells(a, whole) and side_b.spells(b, whole)):
             return 0, 0, 0, 0, "", []
-        a_ids, b_ids = np.array(a), np.array(b)
-        a_ends, b_ends = self.a_sizes[a_ids].cumsum(), self.b_sizes[b_ids].cumsum()
-        common = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        a_ends, b_ends = side_a.sizes[a].cumsum(), side_b.sizes[b].cumsum()
+        in_a, in_b = np.zeros(len(whole) + 1, dtype=bool), np.zeros(len(whole) + 1, dtype=bool)
+        in_a[a_ends] = in_b[b_ends] = True
+        a_last, b_last = in_b[a_ends], in_a[b_ends]
+        # A group's A tokens stand before its B tokens: the place of each token among all.
+        ends = np.concatenate([[-1], np.flatnonzero(b_last)])
+        a_place = np.arange(len(a)) + ends[a_last.cumsum() - a_last] + 1
+        names = np.empty(len(a) + len(b), dtype=object)
+        is_b = np.ones(len(names), dtype=bool)
+        is_b[a_place] = False
+        names[a_place] = side_a.names[a + a_last * len(side_a.sizes)]
+        names[is_b] = side_b.names[b + b_last * len(side_b.sizes)]
         # Between two neighbouring token ends of either side lies exactly one pair of overlapping tokens.
-        ends = np.union1d(a_ends, b_ends)
-        linked_a, linked_b = a_ids[np.searchsorted(a_ends, ends)], b_ids[np.searchsorted(b_ends, ends)]
-        pairs, n = np.unique(linked_a.astype(np.int64) << 32 | linked_b, return_counts=True)
-        names_a, names_b, groups, i, j = [self.a_names[t] for t in a], [self.b_names[t] for t in b], [], 0, 0
-        for k, m in zip((np.searchsorted(a_ends, common) + 1).tolist(), (np.searchsorted(b_ends, common) + 1).tolist()):
-            groups.append(f"{','.join(names_a[i:k])}|{','.join(names_b[j:m])}")
-            i, j = k, m
-        links = list(zip((pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist(), n.tolist()))
-        return len(a), len(b), len(common), len(ends), hashlib.sha256(";".join(groups).encode()).hexdigest(), links
+        cuts = np.flatnonzero(in_a | in_b)
+        linked = a[np.searchsorted(a_ends, cuts)] << 32 | b[np.searchsorted(b_ends, cuts)]
+        pairs, n = np.unique(linked, return_counts=True)
+        return (len(a), len(b), int(a_last.sum()), len(cuts), hashlib.sha256("".join(names.tolist())[:-1].encode()).hexdigest(),
+                list(zip((pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist(), n.tolist())))
 
 
 @lru_cache(maxsize=1)

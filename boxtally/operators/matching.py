@@ -179,7 +179,12 @@ def aggregate_values(current: DataFrame, mapping: DataFrame, positions: DataFram
     counted; NULL when nothing matches or the status is not ok/partial.
     """
     table = signature_table(current, mapping, profile, bank_groups)
-    matched = match_signatures(fact_cells(positions, profile, bank_groups=bank_groups), evaluated(table), profile)
+    return aggregate_cell_values(table, fact_cells(positions, profile, bank_groups=bank_groups), profile, with_counts)
+
+
+def aggregate_cell_values(table: DataFrame, cells: DataFrame, profile: Profile, with_counts: bool = False) -> DataFrame:
+    """The values and statuses of a signature table's aggregates, from positions already summed into cells."""
+    matched = match_signatures(cells, evaluated(table), profile)
     sums = matched.groupBy("aggregate_name").agg(
         F.sum("amount").alias("value"), F.sum("n_rows").alias("n_matched")
     )

@@ -8,15 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxtally.operators import coverage as C
+from boxtally.operators import mapping_documents as X
 from boxtally.operators import matching as M
 from boxtally.operators import medium as D
 from boxtally.operators import movements as V
 from boxtally.operators import resolution as R
 from boxtally.operators import restatements as Rs
+from boxtally.operators import script_audit as A
 from boxtally.operators import signatures as S
+from boxtally.operators import version_impact as I
 from boxtally.operators.equations import current_equations
 from boxtally.operators import registry as G
 from boxtally.profiles import FULL, TEMPLATE
+from boxtally.session import stored
 from boxtally.sources.tables import read_table
 
 
@@ -193,3 +198,21 @@ def box_movements(spark: SparkSession, base_dir: str) -> DataFrame:
     """The boxes behind every movement of an aggregate, the one that moved most first."""
     return V.box_movements(_current(spark, base_dir), _t(spark, base_dir, "box_mapping"),
                            _t(spark, base_dir, "positions"))
+
+
+def position_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every position counted by some simple aggregate, or the reason why by none, per month and form table."""
+    return C.position_coverage(_current(spark, base_dir), _t(spark, base_dir, "box_mapping"), _t(spark, base_dir, "positions"))
+
+
+def mapping_version_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Simple aggregates whose value or status would change if delivered and announced form versions were loaded."""
+    mapping = _t(spark, base_dir, "box_mapping")
+    delivered = stored(X.mapping_rows_of_forms(_t(spark, base_dir, "mapping_documents"), mapping), "delivered-forms")
+    boxes = mapping.unionByName(delivered).unionByName(_t(spark, base_dir, "box_mapping_revisions"))
+    return I.mapping_impact(_current(spark, base_dir), mapping, I.latest_versions(boxes), _t(spark, base_dir, "positions"))
+
+
+def published_script_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The value that every published script computes, beside that of its equation."""
+    return A.audit_scripts(_t(spark, base_dir, "registry"), _t(spark, base_dir, "box_mapping"), _t(spark, base_dir, "positions"))

@@ -3,8 +3,9 @@
 The two halves of every vector are quantised on their own, so k centroids per half
 make k * k cells.  A query visits cells by the summed distance of its halves to
 their centroids, taken from a heap, until it has seen enough vectors; these are
-ranked by their exact distance.  The vectors that the centroids were learned from
-bound the distance of the last neighbour, so most others never leave their task.
+ranked by their exact distance.  Among the vectors that the centroids were learned
+from, those in the visited cells bound the distance of the last neighbour, so most
+others never leave their task.
 """
 
 from __future__ import annotations
@@ -33,10 +34,22 @@ class MultiIndex:
     ids: list[list[int]]
     sizes: np.ndarray
 
+    def __post_init__(self):
+        self.places = self.cells(self.points)
+
     def cells(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         half = self.left.shape[1]
         return nearest(vectors[:, :half], self.left), nearest(vectors[:, half:], self.right)
 
+    def limit(self, query: np.ndarray, cells: dict[int, list[int]], k: int) -> float:
+        """The distance within which the cells hold k ids at least, as far as the sample tells."""
+        visited = np.zeros(self.sizes.shape, dtype=bool)
+        for left, rights in cells.items():
+            visited[left, rights] = True
+        inside = np.flatnonzero(visited[self.places])
+        near = closest(query, self.points[inside], [self.ids[i] for i in inside], k)
+        return near[-1]["score"] if len(near) == k else float("inf")
+
     def visit(self, query: np.ndarray, wanted: int) -> dict[int, list[int]]:
         """Right centroids by left centroid: the nearest cells that together hold `wanted` vectors, or all filled ones."""
         half = self.left.shape[1]
@@ -121,45 +134,47 @@ def left_blocks(index: MultiIndex):
     return run
 
 
-FOUND = "array<struct<score:double,id:long>>"
-
-
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding", k: int = 10,
                        share: float = 0.35, sample: int = 10_000, centroids: int = 256) -> DataFrame:
     """The k nearest vectors found for every query: query_id, rank (from 1), key, score (Euclidean distance).
 
     `queries` has the same columns; a query's own key is not among its results.
     Null, empty and all-zero vectors, and those with a null or non-finite
-    component, take no part; nor do vectors of another length than most.  Ties go
-    to the smaller key.  Equal vectors share one entry of the index.  The nearest cells
+    component, take no part.  Vectors of each length are compared among themselves,
+    with an index of their own.  Ties go to the smaller key.  Equal vectors share one entry of the index.  The nearest cells
     that hold `share` of all distinct vectors are ranked exactly for every query;
     vectors with clusters reach the same recall with a far smaller share.
     """
     spark = vectors.sparkSession
     clean = lambda frame: frame.where(usable(vector)).select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
-    lengths = clean(vectors).groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    empty = spark.createDataFrame([], f"query_id long, rank int, {key} long, score double")
-    if lengths is None:
-        return empty
-    same_length = F.size("vector") == lengths["n"]
-    distinct = written(distinct_vectors(clean(vectors).where(same_length), k), "distinct-vectors")
+    found = spark.createDataFrame([], f"query_id long, rank int, {key} long, score double")
+    # Embeddings come in few lengths, mostly in one.
+    for length in sorted(r.n for r in clean(vectors).select(F.size("vector").alias("n")).distinct().collect()):
+        same = F.size("vector") == length
+        found = found.union(same_length_neighbours(clean(vectors).where(same), clean(queries).where(same), key, k, share, sample, centroids))
+    return found
+
+
+def same_length_neighbours(vectors: DataFrame, queries: DataFrame, key: str, k: int, share: float, sample: int, centroids: int) -> DataFrame:
+    """The neighbours of queries (id, vector) among vectors (id, vector) of their length."""
+    spark = vectors.sparkSession
+    distinct = written(distinct_vectors(vectors, k), "distinct-vectors")
     index = fit_index(distinct, sample, centroids)
     entries = written(distinct.select("ids", "vector").mapInArrow(
         left_blocks(index), "left int, rights array<int>, ids array<array<long>>, points binary"), "vector-cells")
     for left, right, n in entries.select("left", F.explode("rights").alias("right")).groupBy("left", "right").count().collect():
         index.sizes[left, right] = n
-    shared, wanted = spark.sparkContext.broadcast(index), int(np.ceil(share * index.sizes.sum()))
-    asked = written(clean(queries).where(same_length), "vector-queries")
+    shared, wanted = spark.sparkContext.broadcast(index), max(k + 1, int(np.ceil(share * index.sizes.sum())))
+    asked = written(queries, "vector-queries")
     queried = asked.groupBy("vector").agg(F.min("id").alias("ask"))
 
     def visit(vector):
         query, index = np.array(vector), shared.value
-        near = closest(query, index.points, index.ids, k + 1)
-        limit = near[k]["score"] if len(near) > k else float("inf")
-        return near, limit, [{"left": a, "rights": b} for a, b in index.visit(query, wanted).items()]
+        cells = index.visit(query, wanted)
+        return index.limit(query, cells, k + 1), [{"left": a, "rights": b} for a, b in cells.items()]
 
     visits = written(map_last_column(queried.select("ask", "vector", F.col("vector").alias("v")), lambda: visit,
-                                     f"known {FOUND}, limit double, cells array<struct<left:int,rights:array<int>>>"), "vector-visits")
+                                     "limit double, cells array<struct<left:int,rights:array<int>>>"), "vector-visits")
     batches = F.greatest(F.lit(1), F.ceil(F.lit(visits.count() / QUERY_BATCH))).cast("int")
     calls = visits.select("ask", "vector", "limit", F.explode("cells").alias("cell")).groupBy(
         F.col("cell.left").alias("left"), F.pmod(F.xxhash64("ask"), batches).alias("batch")).agg(
@@ -176,8 +191,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, key: str = "vec_i
 
     ranked = map_last_column(calls.join(entries, "left").select("left", F.struct("queries", "rights", "points", "ids").alias("pair")),
                              lambda: rank, "found array<struct<ask:long,score:double,id:long>>")
-    near = ranked.select(F.explode("found").alias("f")).select("f.ask", F.struct("f.score", "f.id").alias("found")).union(
-        visits.select("ask", F.explode("known").alias("found"))).distinct()
+    near = ranked.select(F.explode("found").alias("f")).select("f.ask", F.struct("f.score", "f.id").alias("found"))
     turn = F.row_number().over(Window.partitionBy("ask").orderBy("found.score", "found.id"))
     near = near.withColumn("turn", turn).where(F.col("turn") <= k + 1).groupBy("ask").agg(
         F.sort_array(F.collect_list("found")).alias("found"))

@@ -200,3 +200,23 @@ def test_nearest_neighbours_equal_brute_force(spark):
         assert all(math.isclose(s, d, abs_tol=1e-12) for (_, _, s), (d, _) in zip(mine, near))
     assert {r.query_id for r in got} == set(range(0, 301, 50))
     assert nearest_neighbours(frame.limit(0), frame).count() == 0
+
+
+def test_index_recall_beyond_its_sample(spark):
+    """The multi-index alone finds nine of ten neighbours, with fewer sampled vectors than there are."""
+    rng = np.random.default_rng(6)
+    points = rng.normal(size=(6000, 16))
+    frame = spark.createDataFrame([(i, p) for i, p in enumerate(points.tolist())] + [(9000, [1.0, 2.0]), (9050, [1.0, 3.0])],
+                                  "vec_id long, embedding array<double>")
+    got = nearest_neighbours(frame, frame.where(F.col("vec_id") % 50 == 0), sample=1500, centroids=64).collect()
+    mine = {}
+    for r in got:
+        mine.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for query in range(0, 6000, 50):
+        distances = ((points - points[query]) ** 2).sum(axis=1)
+        distances[query] = np.inf
+        assert len(mine[query]) == 10
+        hits += len(mine[query] & set(np.argsort(distances)[:10].tolist()))
+    assert hits >= 0.9 * 10 * 120
+    assert mine[9000] == {9050} and mine[9050] == {9000}

@@ -37,6 +37,7 @@ MARKS = frozenset(
     "signup social sponsor sponsored subscribe toolbar widget".split())
 # Marks of text that readers add: it may be longer than the article.
 REPLIES = frozenset("comment comments disqus replies".split())
+COMMENT_LIST = re.compile(r"comments?(?:area|block|body|box|form|list|section|thread|wrap|wrapper)").fullmatch
 ARTICLE_POINTS = 25.0
 SIBLING_SHARE = 0.2
 LINK_LIMIT = 0.5
@@ -88,16 +89,18 @@ class PageTree(HTMLParser):
         marks, hidden = set(), False
         if tag not in ("html", "body", "article", "main"):
             for name, value in attrs:
-                if value and name in ("class", "id", "role"):
-                    marks.update(MARKS.intersection(re.split(r"[^a-z0-9]+", value.lower())))
-                hidden = hidden or bool(value) and name == "hidden"
+                # Inline elements stand within sentences, whatever their names.
+                if value and name in ("class", "id", "role") and tag in BLOCKS | FURNITURE:
+                    words = re.split(r"[^a-z0-9]+", value.lower())
+                    marks.update(MARKS.intersection(words), ["comments"] if any(map(COMMENT_LIST, words)) else [])
+                hidden = hidden or name == "hidden"
         around = not hidden and (tag == "form" or marks and tag in BLOCKS - FURNITURE - VOID)
         if around and self.spared is None:
             self.open_node(tag)
             self.node.place, self.node.replies = self.getpos(), not REPLIES.isdisjoint(marks)
         elif around and self.getpos() in self.spared:
             self.open_node(tag)
-        elif (marks or hidden or tag in FURNITURE) and tag not in VOID:
+        elif (marks or hidden or tag in FURNITURE and not (tag == "header" and self.in_article())) and tag not in VOID:
             if tag in BLOCKS:
                 self.end_block()
             self.dropped = [tag]
@@ -106,6 +109,13 @@ class PageTree(HTMLParser):
         elif tag in BLOCKS:
             self.open_node(tag)
 
+    def in_article(self) -> bool:
+        """Whether the place is inside an article, whose header holds its title."""
+        node = self.node
+        while node and node.tag not in ("article", "main"):
+            node = node.parent
+        return node is not None
+
     def open_node(self, tag):
         self.end_block()
         if self.node.tag == "p" or tag == self.node.tag in ("li", "dt", "dd", "td", "th", "tr"):

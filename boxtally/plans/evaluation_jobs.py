@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxtally.operators import box_mismatches as B
+from boxtally.operators import cell_store as K
 from boxtally.operators import coverage as C
 from boxtally.operators import mapping_documents as X
 from boxtally.operators import matching as M
@@ -18,10 +20,11 @@ from boxtally.operators import restatements as Rs
 from boxtally.operators import script_audit as A
 from boxtally.operators import signatures as S
 from boxtally.operators import version_impact as I
+from boxtally.operators import vintages as Y
 from boxtally.operators.equations import current_equations
 from boxtally.operators import registry as G
 from boxtally.profiles import FULL, TEMPLATE
-from boxtally.session import stored
+from boxtally.session import scratch_path, stored
 from boxtally.sources.tables import read_table
 
 
@@ -216,3 +219,25 @@ def mapping_version_impact(spark: SparkSession, base_dir: str) -> DataFrame:
 def published_script_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """The value that every published script computes, beside that of its equation."""
     return A.audit_scripts(_t(spark, base_dir, "registry"), _t(spark, base_dir, "box_mapping"), _t(spark, base_dir, "positions"))
+
+
+def position_cell_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All loads of positions summed into a stored table of cells."""
+    store = scratch_path(spark, "cell-store")
+    K.add_loads(_t(spark, base_dir, "positions"), store)
+    return K.stored_cells(spark, store)
+
+
+def aggregate_values_from_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full-profile values of the current equations, from the stored cells alone."""
+    return K.values_from_cells(_current(spark, base_dir), _t(spark, base_dir, "box_mapping"), position_cell_store(spark, base_dir))
+
+
+def box_signature_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dimension values that keep positions out of their own box's value."""
+    return B.box_signature_mismatches(_t(spark, base_dir, "box_mapping"), _t(spark, base_dir, "positions"))
+
+
+def aggregate_value_vintages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How late loads and restatements revised every aggregate's monthly value."""
+    return Y.aggregate_value_vintages(_current(spark, base_dir), _t(spark, base_dir, "box_mapping"), _t(spark, base_dir, "positions"))

@@ -126,6 +126,11 @@ class PieceCodec:
         ids.append(self.end)
         return ids
 
+    def forget(self) -> None:
+        """Free the remembered words and borders."""
+        self.words.clear()
+        self.apart.clear()
+
     def decode(self, ids) -> str:
         """The text of ids; begin, end and other control ids have none."""
         surface = self.surface
@@ -151,7 +156,7 @@ def encode_texts(documents: DataFrame, model: str, key: str = "doc_id", text: st
         codec = piece_codec(proto)
         return lambda value: (codec.encode(value or ""),)
 
-    return map_last_column(documents.select(key, text), start, "ids array<int>")
+    return map_last_column(documents.select(key, text), start, "ids array<int>", finish=lambda: piece_codec(proto).forget())
 
 
 def decode_ids(encoded: DataFrame, model: str, key: str = "doc_id", ids: str = "ids") -> DataFrame:
@@ -184,7 +189,8 @@ def round_trip(documents: DataFrame, model: str, key: str = "doc_id", text: str
         return digest
 
     return map_last_column(documents.select(key, text), start,
-                           "n_tokens long, ids_sha256 string, decoded_sha256 string")
+                           "n_tokens long, ids_sha256 string, decoded_sha256 string",
+                           finish=lambda: piece_codec(proto).forget())
 
 
 def document_piece_digests(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:

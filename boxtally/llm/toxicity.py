@@ -228,8 +228,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, corpus: DataFrame, key
 
 
 def score_toxicity(documents: DataFrame, index: ExampleIndex, key: str = "doc_id", text: str = "text",
-                   carry: tuple[str, ...] = ()) -> DataFrame:
-    """Per document: key, carried columns, score, predicted (1 from 0.5) and evidence.
+                   carry: tuple[str, ...] = (), keep_text: bool = False) -> DataFrame:
+    """Per document: key, carried columns, text if kept, score, predicted (1 from 0.5) and evidence.
 
     Evidence lists the nearest examples' keys with their similarity and share of
     toxic labels.  Null and empty texts, and texts without any telling term, get
@@ -258,7 +258,7 @@ def score_toxicity(documents: DataFrame, index: ExampleIndex, key: str = "doc_id
         return score
 
     return map_last_column(documents.select(key, *carry, text), start,
-                           "score double, predicted int, evidence array<struct<example:bigint,similarity:double,toxic:double>>")
+                           "score double, predicted int, evidence array<struct<example:bigint,similarity:double,toxic:double>>", keep_text)
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

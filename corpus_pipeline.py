@@ -23,8 +23,10 @@ from boxtally.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score under 0.5, as learned from all labels."""
     index = fit_toxicity(docs, read_table(spark, sf_dir, "labels"), docs)
-    named = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return score_toxicity(named, index, key="row").where("predicted = 0").select("row.*")
+    # Each text goes to Python once, so the other columns are set apart from it.
+    named = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text")
+    kept = score_toxicity(named, index, key="row", keep_text=True).where("predicted = 0")
+    return kept.select("row.*", "text").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -211,15 +211,15 @@ def aggregate_matches(current: DataFrame, mapping: DataFrame, positions: DataFra
     positions and never evaluates a signature per row.
     """
     table = signature_table(current, mapping, profile, bank_groups)
-    compared = [dimension_value(d, profile).alias(f"_{d}") for d in profile.dimensions]
     scope = ["bank_group"] if profile.bank_scope else []
-    cells = positions.select(*compared, *scope).distinct().withColumnsRenamed({f"_{d}": d for d in profile.dimensions})
+    # Cells keep the positions' own values, so labels are stripped once per cell.
+    cells = positions.select(*profile.dimensions, *scope).distinct()
     if profile.bank_scope:
         cells = with_scopes(cells, bank_groups)
     pairs = match_signatures(cells, evaluated(table), profile).alias("c")
     wanted = ["position_id", "loaded_at", "boxc", "bank_group", AMOUNT]
-    rows = positions.select(*wanted, *compared).alias("p")
-    on = [F.col(f"p._{d}") == F.col(f"c.{d}") for d in profile.dimensions] + [
+    rows = positions.alias("p")
+    on = [F.col(f"p.{d}") == F.col(f"c.{d}") for d in profile.dimensions] + [
         F.col(f"p.{k}").eqNullSafe(F.col(f"c.{k}")) for k in scope]
     joined = rows.join(pairs, reduce(and_, on), "inner")
     return joined.select(F.col("c.aggregate_name").alias("aggregate_name"), *[F.col(f"p.{c}") for c in wanted])

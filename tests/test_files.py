@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from boxtally.operators.ingest import ingest_mapping_folder
 from boxtally.session import scratch_path
+from boxtally.sinks import named_files
 from boxtally.sinks.mapping_csv import read_form_csvs, write_form_csvs
 from boxtally.sinks.named_files import write_named_files
 from boxtally.sinks.script_files import read_scripts, write_scripts
@@ -51,17 +52,39 @@ def test_form_files_of_any_name_come_back(spark):
     assert set(status) == set(NAMES) and all(os.path.exists(local(f)) for f in status.values())
 
 
-def test_a_failed_write_leaves_the_folder_as_it_was(spark):
+class FailsAt:
+    """A file system that can't move anything to one name."""
+
+    def __init__(self, files, name):
+        self.files, self.name = files, name
+
+    def __getattr__(self, name):
+        return getattr(self.files, name)
+
+    def rename(self, source, target):
+        return target.getName() != self.name and self.files.rename(source, target)
+
+
+def test_a_failed_write_leaves_the_folder_as_it_was(spark, monkeypatch):
     folder = scratch_path(spark, "failed-write-test")
-    write_named_files(spark.createDataFrame([("a", "old")], "name string, content string"), folder, replace=True)
-    os.makedirs(os.path.join(local(folder), "b"))  # a folder of that name with a file in it can't be replaced by one
-    broken = spark.createDataFrame([("a", "new"), ("c", "new")], "name string, content string").withColumn(
-        "content", F.when(F.col("name") == "c", F.raise_error(F.lit("made up"))).otherwise(F.col("content")))
+    write_named_files(spark.createDataFrame([("a", "old"), ("b", "old")], "name string, content string"), folder, replace=True)
+    new = spark.createDataFrame([(n, "new") for n in "abcd"], "name string, content string")
+
+    def unchanged():
+        for name in ("a", "b"):
+            with open(os.path.join(local(folder), name), encoding="utf-8") as file:
+                assert file.read() == "old\n"
+        return visible(folder) == ["a", "b"]
+
+    broken = new.withColumn("content", F.when(F.col("name") == "c", F.raise_error(F.lit("made up"))).otherwise(F.col("content")))
     with pytest.raises(Exception, match="made up"):
         write_named_files(broken, folder, replace=True)
-    assert visible(folder) == ["a", "b"]
-    with open(os.path.join(local(folder), "a"), encoding="utf-8") as file:
-        assert file.read() == "old\n"
+    assert unchanged()
+    files, path = named_files.file_system(spark, folder)
+    monkeypatch.setattr(named_files, "file_system", lambda *_: (FailsAt(files, "c"), path))
+    with pytest.raises(OSError, match="could not move"):
+        write_named_files(new, folder, replace=True)
+    assert unchanged()
 
 
 def test_csv_records_equal_the_csv_module(spark):

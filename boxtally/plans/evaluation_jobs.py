@@ -15,6 +15,7 @@ from boxtally.operators import mapping_documents as X
 from boxtally.operators import matching as M
 from boxtally.operators import medium as D
 from boxtally.operators import movements as V
+from boxtally.operators import overlap as O
 from boxtally.operators import resolution as R
 from boxtally.operators import restatements as Rs
 from boxtally.operators import script_audit as A
@@ -241,3 +242,8 @@ def box_signature_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
 def aggregate_value_vintages(spark: SparkSession, base_dir: str) -> DataFrame:
     """How late loads and restatements revised every aggregate's monthly value."""
     return Y.aggregate_value_vintages(_current(spark, base_dir), _t(spark, base_dir, "box_mapping"), _t(spark, base_dir, "positions"))
+
+
+def aggregate_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten aggregates that share the most positions with each simple aggregate."""
+    return O.aggregate_overlap(_current(spark, base_dir), _t(spark, base_dir, "box_mapping"), _t(spark, base_dir, "positions"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from boxtally.operators import box_mismatches as B
 from boxtally.operators import cell_store as K
+from boxtally.operators import complex_values as E
 from boxtally.operators import coverage as C
 from boxtally.operators import mapping_documents as X
 from boxtally.operators import matching as M
@@ -247,3 +248,9 @@ def aggregate_value_vintages(spark: SparkSession, base_dir: str) -> DataFrame:
 def aggregate_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten aggregates that share the most positions with each simple aggregate."""
     return O.aggregate_overlap(_current(spark, base_dir), _t(spark, base_dir, "box_mapping"), _t(spark, base_dir, "positions"))
+
+
+def complex_aggregate_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Values of equations with mixed arithmetic, nested brackets or bank-group scopes within."""
+    return E.complex_values(_current(spark, base_dir), _t(spark, base_dir, "box_mapping"), _t(spark, base_dir, "positions"),
+                            _t(spark, base_dir, "country_groups"), _t(spark, base_dir, "bank_groups"))

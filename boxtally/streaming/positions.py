@@ -1,7 +1,7 @@
 """Aggregate values kept up to date while fact positions arrive.
 
-The equations and the mapping are fixed tables: their signatures are computed
-once and joined to the position stream (a stream-static join).  Matched
+The equations and the mapping are fixed tables: their signatures are written
+once at the start and joined to the position stream (a stream-static join).  Matched
 amounts are summed per aggregate in Structured Streaming state, so restarts
 resume from the checkpoint without counting a row twice.  No watermark is set:
 late-loaded rows are never dropped; the state holds one row per aggregate.
@@ -18,12 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boxtally.operators.matching import AMOUNT, VALUE_TYPE, evaluated, match_signatures, signature_table
 from boxtally.profiles import FULL
+from boxtally.session import stored
 
 
 def start_value_stream(positions: DataFrame, current: DataFrame, mapping: DataFrame,
                        output_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the running-sum query over a streaming positions DataFrame."""
-    sigs = evaluated(signature_table(current, mapping, FULL))
+    sigs = stored(evaluated(signature_table(current, mapping, FULL)), "stream-signatures")
     facts = positions.select(*FULL.dimensions, AMOUNT)
     matched = match_signatures(facts, sigs, FULL)
     sums = matched.groupBy("aggregate_name").agg(

@@ -2,9 +2,8 @@
 
 A sketch has one register per bucket of shingle hashes: the leading zeros of the
 bucket's smallest hash and a few bits after them.  Documents that agree in a band
-of registers may be alike.  Such documents form groups; inside a group, blocks are
-compared with each other: first by the sketches' estimate, corrected for registers
-that agree by chance, then exactly.
+of registers may be alike and are compared, in blocks: first by the sketches'
+estimate, corrected for registers that agree by chance, then exactly.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxtally.llm.components import Forest, connected_components
@@ -158,6 +157,44 @@ def block_links(members: DataFrame, width: int, percent: int) -> DataFrame:
     return dealt.mapInArrow(run, "a long, b long")
 
 
+def band_hashes(sketches: DataFrame) -> DataFrame:
+    """(key, band): one row per band of each sketch; equal bands have equal hashes."""
+    bands = sketches.select("key", F.posexplode(F.array(*(
+        F.xxhash64(F.substring("sketch", 2 * ROWS * i + 1, 2 * ROWS)) for i in range(BANDS)))).alias("at", "part"))
+    return bands.select("key", F.xxhash64("at", "part").alias("band"))
+
+
+def texts_sent(n: str) -> Column:
+    """How many texts must be sent for every two of n documents to meet, in blocks of about BLOCK."""
+    return F.col(n) * F.ceil(F.col(n) / BLOCK)
+
+
+def meeting_places(bands: DataFrame) -> DataFrame:
+    """Where documents are compared: (family, node, block, other), from the bands (key, band) of their sketches.
+
+    Documents that agree in a band are compared.  Those connected by such agreements
+    form a family, which meets as a whole if that takes no more than a meeting for
+    each of its bands; a long chain of texts, each a little like the next, does not.
+    Bands shared by the same documents count once.  Groups are cut into blocks, and
+    every two blocks of a group meet in one place.
+    """
+    shared = bands.groupBy("band").agg(F.min("key").alias("first"), F.max("key").alias("last"), F.count(F.lit(1)).alias("n"),
+                                       F.sum(F.xxhash64("key").cast("decimal(38,0)")).alias("members")).where("first != last")
+    shared = shared.groupBy("first", "last", "n", "members").agg(F.min("band").alias("band"))
+    met = written(bands.join(shared.select("band", "first", "n"), "band"), "shared-bands")
+    families = written(connected_components(met.where("key != first").select(F.col("key").alias("a"), F.col("first").alias("b"))), "families")
+    apart = met.where("key = first").join(families, F.col("key") == F.col("node")).groupBy("component").agg(
+        F.sum(texts_sent("n")).alias("apart"))
+    sizes = families.groupBy("component").agg(F.count(F.lit(1)).alias("n")).join(apart, "component").select(
+        "component", "n", (texts_sent("n") <= F.col("apart")).alias("whole"))
+    placed = families.join(sizes, "component")
+    whole = placed.where("whole").select("node", F.col("component").alias("family"), "n")
+    split = met.join(placed.where("NOT whole").select("node"), F.col("key") == F.col("node")).select("node", F.col("band").alias("family"), "n")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    return whole.union(split).select("node", "family", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"),
+                                     F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """Per document: key, n_shingles, component_id (smallest key it is linked to, directly or not) and kept.
 
@@ -174,21 +211,10 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     equal = written(equal, "equal-sets")
     leaders = known.select("key", "fingerprint", "sketch").join(
         equal, (F.col("key") == F.col("leader")) & (known["fingerprint"] == equal["fingerprint"])).select("key", "sketch")
-    bands = leaders.select("key", F.posexplode(F.array(*(
-        F.xxhash64(F.substring("sketch", 2 * ROWS * i + 1, 2 * ROWS)) for i in range(BANDS)))).alias("band", "part"))
-    bands = bands.select("key", F.xxhash64("band", "part").alias("band"))
-    meeting = bands.groupBy("band").agg(F.min("key").alias("b"), F.max("key").alias("most")).where("b != most")
-    families = connected_components(bands.join(meeting, "band").where("key != b").select(F.col("key").alias("a"), "b"))
-    families = written(families, "families")
-    # A family is cut into blocks of about BLOCK documents; every two of its blocks meet in one place.
-    sizes = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = families.join(sizes, "component").select("node", "component", block.alias("block"), F.explode(
-        F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    # A family's texts are far more than its stored keys suggest to the planner.
-    members = placed.hint("merge").join(source, F.col("node") == F.col("key")).select(
-        F.col("component").alias("family"), F.least("block", "other").alias("block_a"),
-        F.greatest("block", "other").alias("block_b"), "block", "key", "text")
+    members = meeting_places(band_hashes(leaders))
+    # The texts are far more than their stored keys suggest to the planner.
+    members = members.hint("merge").join(source, F.col("node") == F.col("key")).select(
+        "family", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"), "block", "key", "text")
     linked = connected_components(written(block_links(members, width, percent), "links"))
     named = equal.join(linked, F.col("leader") == F.col("node"), "left").select(
         F.col("fingerprint").alias("of"), F.coalesce("component", "leader").alias("component"))

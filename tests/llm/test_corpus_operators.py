@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from boxtally.llm.components import Forest, connected_components
 from boxtally.llm.language_id import fit_languages, predict_languages
 from boxtally.llm.line_dedup import dedup_lines, repeated_lines
-from boxtally.llm.minhash_dedup import near_duplicates
+from boxtally.llm import minhash_dedup
+from boxtally.llm.minhash_dedup import band_hashes, meeting_places, near_duplicates, sketched
 from boxtally.llm.source_mix import mix_sources
 from boxtally.llm.toxicity import ExampleIndex, fit_toxicity, labelled_examples, score_toxicity
 from boxtally.llm.vector_search import nearest_neighbours
@@ -63,6 +64,21 @@ def test_near_duplicates_equal_brute_force(spark, width):
     assert {i: (r.component_id, r.n_shingles) for i, r in got.items()} == {i: (forest.root(i), len(s)) for i, s in enumerate(sets)}
 
 
+def test_a_long_chain_of_slightly_similar_texts_is_not_compared_as_a_whole(spark, monkeypatch):
+    monkeypatch.setattr(minhash_dedup, "BLOCK", 16)
+    line, size = words(9, 8100, 10**6), 1000
+    texts = [" ".join(line[8 * i:8 * i + 60]) for i in range(size)]  # neighbours have a similarity of 0.76
+    copies = {size + i: 50 * i for i in range(20)}
+    texts += [texts[of].rsplit(" ", 2)[0] for of in copies.values()]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(frame, width=2).collect()}
+    assert got == {i: copies.get(i, i) for i in range(len(texts))}
+    keyed = frame.withColumnRenamed("doc_id", "key")
+    places = meeting_places(band_hashes(sketched(keyed, 2)))
+    assert len(texts) < places.count() < 8 * len(texts)  # the whole chain would send each text about 60 times
+    assert meeting_places(band_hashes(sketched(keyed.limit(0), 2))).count() == 0
+
+
 def test_repeated_lines(spark):
     line = "one two three four five six seven"
     texts = [line, line + "\nshort line", "x\n" + line.replace("four", "4"), line + " eight\nother words stand in this line",

@@ -10,9 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from boxtally.operators.equations import current_equations
-from boxtally.operators.matching import aggregate_matches, aggregate_values
+from boxtally.operators.matching import aggregate_matches, aggregate_values, evaluated, fact_cells, match_signatures, signature_table
 from boxtally.operators.profiling import FACT_PROFILE_COLUMNS, approx_dimension_cardinality
 from boxtally.profiles import FULL, TEMPLATE
+from boxtally.session import stored
 from boxtally.sources.tables import read_table
 
 SLOW_OR_UNBOUNDED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -51,6 +52,14 @@ def test_matches_plan_has_no_nested_loops(spark, sf001):
     assert not any(op in text for op in SLOW_OR_UNBOUNDED)
 
 
+def test_exploded_signatures_are_never_broadcast(spark, sf0001):
+    # Stored signatures are small files, but many times larger once exploded.
+    table = signature_table(current_equations(read_table(spark, sf0001, "equations")), read_table(spark, sf0001, "box_mapping"), FULL)
+    signatures, cells = stored(evaluated(table), "signatures"), stored(fact_cells(read_table(spark, sf0001, "positions"), FULL), "cells")
+    text = plan_text(match_signatures(cells, signatures, FULL))
+    assert "SortMergeJoin" in text and "Broadcast" not in text
+
+
 def test_sketch_estimates_within_five_percent(spark, sf001):
     table = pq.read_table(os.path.join(sf001, "positions.parquet")).to_pandas()
     got = {(r.table_c, r.dimension): r.approx_distinct

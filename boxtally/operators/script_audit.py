@@ -56,8 +56,10 @@ def script_values(scripts: DataFrame, cells: DataFrame) -> DataFrame:
     usable = scripts.where(F.forall("groups", lambda g: F.size(g) > 0)).join(first, "aggregate_name").select(
         "aggregate_name", "groups", F.get("groups", F.col("at")).alias("lookup"))
     # The groups join last: a long script is never copied once per test of its own.
+    # Scripts grow with the registry and are larger than their files: none is sent through the driver.
     found = facts.select("*", F.explode("has").alias("test")).join(
-        usable.select("aggregate_name", F.explode("lookup").alias("test")), "test").join(usable, "aggregate_name").where(
+        usable.select("aggregate_name", F.explode("lookup").alias("test")).hint("merge"), "test").join(
+        usable.hint("merge"), "aggregate_name").where(
         F.forall("groups", lambda g: F.arrays_overlap(g, F.col("has")))
         # A cell may pass several tests of the group it was found by: it counts at the first.
         & (F.get(F.array_intersect("lookup", "has"), F.lit(0)) == F.col("test")))
@@ -74,7 +76,7 @@ def audit_scripts(registry: DataFrame, mapping: DataFrame, positions: DataFrame)
         script_tests(F.col("sql_query")).alias("groups")), "published-scripts")
     cells = stored(fact_cells(positions, FULL), "position-cells")
     equations = aggregate_cell_values(signature_table(latest.select("aggregate_name", "equation"), mapping, FULL), cells, FULL)
-    return latest.join(script_values(latest.where("groups IS NOT NULL"), cells), "aggregate_name", "left").join(
+    statuses = latest.select("aggregate_name", F.when(F.col("groups").isNull(), "unreadable").otherwise("ok").alias("status"))
+    return statuses.join(script_values(latest.where("groups IS NOT NULL"), cells), "aggregate_name", "left").join(
         equations.select("aggregate_name", F.col("value").alias("equation_value")), "aggregate_name").select(
-        "aggregate_name", F.when(F.col("groups").isNull(), "unreadable").otherwise("ok").alias("status"),
-        "script_value", "equation_value")
+        "aggregate_name", "status", "script_value", "equation_value")

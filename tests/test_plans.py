@@ -5,13 +5,16 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from boxtally.operators.equations import current_equations
 from boxtally.operators.matching import aggregate_matches, aggregate_values, evaluated, fact_cells, match_signatures, signature_table
 from boxtally.operators.profiling import FACT_PROFILE_COLUMNS, approx_dimension_cardinality
+from boxtally.operators.script_audit import script_tests, script_values
 from boxtally.profiles import FULL, TEMPLATE
 from boxtally.session import stored
 from boxtally.sources.tables import read_table
@@ -60,6 +63,13 @@ def test_exploded_signatures_are_never_broadcast(spark, sf0001):
     assert "SortMergeJoin" in text and "Broadcast" not in text
 
 
+def test_scripts_are_never_broadcast_with_their_tests(spark, sf0001):
+    scripts = read_table(spark, sf0001, "registry").select("aggregate_name", script_tests(F.col("sql_query")).alias("groups"))
+    cells = stored(fact_cells(read_table(spark, sf0001, "positions"), FULL), "cells")
+    text = plan_text(script_values(stored(scripts, "scripts").where("groups IS NOT NULL"), cells))
+    assert "SortMergeJoin" in text and not re.search(r"\) BroadcastExchange\nInput \[\d+\]: \[[^\]]*groups", text)
+
+
 def test_sketch_estimates_within_five_percent(spark, sf001):
     table = pq.read_table(os.path.join(sf001, "positions.parquet")).to_pandas()
     got = {(r.table_c, r.dimension): r.approx_distinct

@@ -15,6 +15,7 @@ from boxtally.operators.equations import current_equations
 from boxtally.operators.matching import aggregate_matches, aggregate_values, evaluated, fact_cells, match_signatures, signature_table
 from boxtally.operators.profiling import FACT_PROFILE_COLUMNS, approx_dimension_cardinality
 from boxtally.operators.script_audit import script_tests, script_values
+from boxtally.operators.vintages import aggregate_value_vintages
 from boxtally.profiles import FULL, TEMPLATE
 from boxtally.session import stored
 from boxtally.sources.tables import read_table
@@ -70,6 +71,12 @@ def test_scripts_are_never_broadcast_with_their_tests(spark, sf0001):
     assert "SortMergeJoin" in text and not re.search(r"\) BroadcastExchange\nInput \[\d+\]: \[[^\]]*groups", text)
 
 
+def test_vintages_deal_positions_out_once(spark, sf0001):
+    text = plan_text(aggregate_value_vintages(current_equations(read_table(spark, sf0001, "equations")),
+                                              read_table(spark, sf0001, "box_mapping"), read_table(spark, sf0001, "positions")))
+    assert text.count("hashpartitioning(position_id") == 1
+
+
 def test_sketch_estimates_within_five_percent(spark, sf001):
     table = pq.read_table(os.path.join(sf001, "positions.parquet")).to_pandas()
     got = {(r.table_c, r.dimension): r.approx_distinct

@@ -87,6 +87,21 @@ def test_a_failed_write_leaves_the_folder_as_it_was(spark, monkeypatch):
     assert unchanged()
 
 
+def test_short_files_are_written_by_many_tasks(spark, monkeypatch):
+    folder, sources = scratch_path(spark, "spread-files-test"), []
+    files, path = named_files.file_system(spark, folder)
+
+    class Notes(FailsAt):
+        def rename(self, source, target):
+            sources.append(source.getName())
+            return files.rename(source, target)
+
+    monkeypatch.setattr(named_files, "file_system", lambda *_: (Notes(files, None), path))
+    names = spark.range(40).select(F.col("id").cast("string").alias("name"), F.lit("text").alias("content"))
+    assert len(write_named_files(names.coalesce(1), folder, replace=False)) == 40
+    assert len({s.split("-")[1] for s in sources}) > 1
+
+
 def test_csv_records_equal_the_csv_module(spark):
     draw = random.Random(5)
     # Made-up cells: quotes, commas, line breaks, blanks, empty texts and NULLs.

@@ -169,23 +169,24 @@ def same_length_neighbours(vectors: DataFrame, queries: DataFrame, key: str, k:
     queried = asked.groupBy("vector").agg(F.min("id").alias("ask"))
 
     def visit(vector):
-        query, index = np.array(vector), shared.value
+        query, index = np.array(vector, dtype=float), shared.value
         cells = index.visit(query, wanted)
-        return index.limit(query, cells, k + 1), [{"left": a, "rights": b} for a, b in cells.items()]
+        return query.tobytes(), index.limit(query, cells, k + 1), [{"left": a, "rights": b} for a, b in cells.items()]
 
-    visits = written(map_last_column(queried.select("ask", "vector", F.col("vector").alias("v")), lambda: visit,
-                                     "limit double, cells array<struct<left:int,rights:array<int>>>"), "vector-visits")
+    # A query meets many blocks of vectors; as bytes it is not unpacked number by number at each.
+    visits = written(map_last_column(queried.select("ask", "vector"), lambda: visit,
+                                     "query binary, limit double, cells array<struct<left:int,rights:array<int>>>"), "vector-visits")
     batches = F.greatest(F.lit(1), F.ceil(F.lit(visits.count() / QUERY_BATCH))).cast("int")
-    calls = visits.select("ask", "vector", "limit", F.explode("cells").alias("cell")).groupBy(
+    calls = visits.select("ask", "query", "limit", F.explode("cells").alias("cell")).groupBy(
         F.col("cell.left").alias("left"), F.pmod(F.xxhash64("ask"), batches).alias("batch")).agg(
-        F.collect_list(F.struct("ask", "vector", "limit", "cell.rights")).alias("queries"))
+        F.collect_list(F.struct("ask", "query", "limit", "cell.rights")).alias("queries"))
 
     def rank(pair):
         points = np.frombuffer(pair["points"]).reshape(len(pair["rights"]), -1)
         rights, found = np.array(pair["rights"]), []
         for query in pair["queries"]:
             at = np.flatnonzero(np.isin(rights, query["rights"]))
-            near = closest(np.array(query["vector"]), points[at], [pair["ids"][i] for i in at], k + 1, query["limit"])
+            near = closest(np.frombuffer(query["query"]), points[at], [pair["ids"][i] for i in at], k + 1, query["limit"])
             found += [{"ask": query["ask"], **one} for one in near]
         return (found,)
 

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from boxtally.operators import matching
 from boxtally.operators.equations import current_equations
 from boxtally.operators.matching import aggregate_matches, aggregate_values, evaluated, fact_cells, match_signatures, signature_table
 from boxtally.operators.profiling import FACT_PROFILE_COLUMNS, approx_dimension_cardinality
@@ -98,3 +99,24 @@ def test_country_group_filter_reaches_the_scan(spark, sf001):
     assert "PushedFilters: [In(country," in text or "PushedFilters: [IsNotNull(country), In(country," in text
     total = country_group_positions(read_table(spark, sf001, "positions"), read_table(spark, sf001, "country_groups"), "Total")
     assert total.count() == read_table(spark, sf001, "positions").count()
+
+
+def test_matches_of_one_large_cell_come_from_many_tasks(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(matching, "PART_ROWS", 20, raising=False)
+    mapping = read_table(spark, sf0001, "box_mapping").where("boxc = 'FRbox1'").limit(1).select(*FULL.dimensions).na.fill("x0")
+    mapping = spark.createDataFrame(mapping.collect(), mapping.schema)
+    positions = mapping.crossJoin(spark.range(400)).select(
+        "*", F.col("id").alias("position_id"), F.lit("2025-01-31").cast("timestamp").alias("loaded_at"),
+        F.lit("BSOC").alias("bank_group"), F.lit(1).cast("decimal(18,2)").alias("sum_numeric_position"))
+    current = spark.range(3).select(F.col("id").cast("string").alias("aggregate_name"), F.lit("FRbox1").alias("equation"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = aggregate_matches(current, mapping, positions, FULL).select("*", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(rows) == 1200 == len({(r.aggregate_name, r.position_id) for r in rows})
+    assert len({r.task for r in rows}) > 2

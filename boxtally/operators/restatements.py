@@ -7,10 +7,10 @@ loaded more than 45 days after the month end it reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxtally.operators.matching import AMOUNT, VALUE_TYPE, evaluated, match_signatures, signature_table
+from boxtally.operators.matching import AMOUNT, VALUE_TYPE, cell_key, evaluated, match_signatures, signature_table
 from boxtally.profiles import FULL, MAPPING_DIMENSIONS
 
 # Days after the reporting month end beyond which a load counts as late.
@@ -41,17 +41,22 @@ def position_restatements(positions: DataFrame) -> DataFrame:
     )
 
 
-def latest_positions(positions: DataFrame) -> DataFrame:
-    """One row per position_id: its latest load (exact copies count once).
+def latest_cells(positions: DataFrame) -> DataFrame:
+    """The full profile's cells, summed from one row per position_id: its latest load (exact copies count once).
 
-    Ties on loaded_at are broken by the greatest amount and then the dimension
-    values, so the pick is deterministic.
+    Ties on loaded_at are broken by the greatest amount and then the other values,
+    so the pick is deterministic.  Only a key of the dimension values goes with every
+    position; where rows differ in nothing else, their cells' own values decide.
     """
-    cols = ["loaded_at", AMOUNT, "reporting_date", "bank_group", "country", *MAPPING_DIMENSIONS]
-    last = F.max(F.struct(*cols)).alias("last")
-    return positions.groupBy("position_id").agg(last).select(
-        "position_id", *[F.col(f"last.{c}").alias(c) for c in cols]
-    )
+    leading = ["loaded_at", AMOUNT, "reporting_date", "bank_group", "country"]
+    latest_first = Window.partitionBy("position_id").orderBy(*[F.desc(c) for c in leading])
+    loads = positions.select("position_id", *leading, cell_key(MAPPING_DIMENSIONS).alias("cell"))
+    last = loads.withColumn("place", F.rank().over(latest_first)).where("place = 1").groupBy("position_id").agg(
+        F.max(AMOUNT).alias("amount"), F.array_sort(F.collect_set("cell")).alias("tied"))
+    sums = last.groupBy("tied").agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n_rows"))
+    cells = positions.select(*MAPPING_DIMENSIONS).distinct().withColumn("cell", cell_key(MAPPING_DIMENSIONS))
+    return sums.withColumn("cell", F.explode("tied")).join(cells, "cell").groupBy("tied", "amount", "n_rows").agg(
+        F.max(F.struct(*MAPPING_DIMENSIONS)).alias("own")).select("own.*", "amount", "n_rows")
 
 
 def late_loaded() -> F.Column:

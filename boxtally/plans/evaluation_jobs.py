@@ -166,8 +166,8 @@ def position_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def aggregate_values_latest_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full-profile values counting every position once, at its latest load."""
-    latest = Rs.latest_positions(_t(spark, base_dir, "positions"))
-    return M.aggregate_values(_current(spark, base_dir), _t(spark, base_dir, "box_mapping"), latest, FULL)
+    table = M.signature_table(_current(spark, base_dir), _t(spark, base_dir, "box_mapping"), FULL)
+    return M.aggregate_cell_values(table, Rs.latest_cells(_t(spark, base_dir, "positions")), FULL)
 
 
 def late_loaded_positions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from boxtally.operators import matching
 from boxtally.operators.equations import current_equations
 from boxtally.operators.matching import aggregate_matches, aggregate_values, evaluated, fact_cells, match_signatures, signature_table
 from boxtally.operators.profiling import FACT_PROFILE_COLUMNS, approx_dimension_cardinality
+from boxtally.operators.restatements import latest_cells
 from boxtally.operators.script_audit import script_tests, script_values
 from boxtally.operators.vintages import aggregate_value_vintages
 from boxtally.profiles import FULL, TEMPLATE
@@ -101,6 +102,17 @@ def test_country_group_filter_reaches_the_scan(spark, sf001):
     assert total.count() == read_table(spark, sf001, "positions").count()
 
 
+def exchanged(text: str, column: str) -> list[str]:
+    """The columns that each shuffle with the given column carries."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", text)
+    return [i for i in inputs if re.search(rf"\b{column}#", i)]
+
+
+def test_latest_loads_are_found_without_carrying_labels(spark, sf0001):
+    found = exchanged(plan_text(latest_cells(read_table(spark, sf0001, "positions"))), "position_id")
+    assert found and not any(re.search(r"\b(met|cps|rpr)#", columns) for columns in found)
+
+
 def test_matches_of_one_large_cell_come_from_many_tasks(spark, sf0001, monkeypatch):
     monkeypatch.setattr(matching, "PART_ROWS", 20, raising=False)
     mapping = read_table(spark, sf0001, "box_mapping").where("boxc = 'FRbox1'").limit(1).select(*FULL.dimensions).na.fill("x0")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxtally.operators.matching import VALUE_TYPE, matched_cells
+from boxtally.operators.matching import (
+    AMOUNT, VALUE_TYPE, cell_key, evaluated, match_signatures, matched_cells, signature_table)
 from boxtally.profiles import FULL
 
 
@@ -61,15 +62,26 @@ def aggregate_value_movements(current: DataFrame, mapping: DataFrame, positions:
 def box_movements(current: DataFrame, mapping: DataFrame, positions: DataFrame) -> DataFrame:
     """The boxes behind each aggregate's movement since the previous reporting date, the greatest first.
 
-    A rank's window holds the boxes of one equation on one date.
+    Which cells of a box an aggregate admits doesn't hang on the date, and most
+    aggregates admit the same ones.  So cells are matched without dates, and a box's
+    movements are worked out once per distinct choice of its cells.  A rank's window
+    holds the boxes of one equation on one date.
     """
-    matched = matched_cells(current, mapping, positions, FULL, keys=("reporting_date",))
-    amounts = matched.groupBy("aggregate_name", "boxc", "reporting_date").agg(F.sum("amount").alias("amount"))
-    moved = beside_previous(amounts, reporting_dates(positions), ("aggregate_name", "boxc")).withColumn(
+    cells = positions.select(*FULL.dimensions).distinct().withColumn("cell", cell_key(FULL.dimensions))
+    admitted = match_signatures(cells, evaluated(signature_table(current, mapping, FULL)), FULL).groupBy(
+        "aggregate_name", "boxc").agg(F.array_sort(F.collect_list("cell")).alias("cells")).withColumn(
+        "choice", F.md5(F.array_join("cells", "")))
+    # Equal choices have equal cells, and so the same box.
+    choices = admitted.groupBy("choice").agg(F.first("cells").alias("cells")).select("choice", F.explode("cells").alias("cell"))
+    by_cell = positions.select(cell_key(FULL.dimensions).alias("cell"), "reporting_date", AMOUNT).groupBy(
+        "cell", "reporting_date").agg(F.sum(AMOUNT).alias("amount"))
+    amounts = choices.join(by_cell, "cell").groupBy("choice", "reporting_date").agg(F.sum("amount").alias("amount"))
+    moved = beside_previous(amounts, reporting_dates(positions), ("choice",)).withColumn(
         "movement", change()).where("previous_date IS NOT NULL AND movement != 0")
     order = Window.partitionBy("aggregate_name", "reporting_date").orderBy(F.abs("movement").desc(), "boxc")
     zero = F.lit(0).cast(VALUE_TYPE)
-    return moved.select("aggregate_name", "reporting_date", "boxc", "previous_date",
-                        F.coalesce("previous_amount", zero).alias("previous_amount"),
-                        F.coalesce("amount", zero).alias("amount"), "movement",
-                        F.row_number().over(order).alias("movement_rank"))
+    return admitted.select("aggregate_name", "boxc", "choice").join(moved, "choice").select(
+        "aggregate_name", "reporting_date", "boxc", "previous_date",
+        F.coalesce("previous_amount", zero).alias("previous_amount"),
+        F.coalesce("amount", zero).alias("amount"), "movement",
+        F.row_number().over(order).alias("movement_rank"))

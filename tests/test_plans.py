@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from boxtally.operators import matching
 from boxtally.operators.equations import current_equations
 from boxtally.operators.matching import aggregate_matches, aggregate_values, evaluated, fact_cells, match_signatures, signature_table
+from boxtally.operators.movements import box_movements
 from boxtally.operators.profiling import FACT_PROFILE_COLUMNS, approx_dimension_cardinality
 from boxtally.operators.restatements import latest_cells
 from boxtally.operators.script_audit import script_tests, script_values
@@ -113,6 +114,13 @@ def test_latest_loads_are_found_without_carrying_labels(spark, sf0001):
     assert found and not any(re.search(r"\b(met|cps|rpr)#", columns) for columns in found)
 
 
+def test_box_movements_carry_no_labels_per_date(spark, sf0001):
+    found = exchanged(plan_text(box_movements(
+        current_equations(read_table(spark, sf0001, "equations")), read_table(spark, sf0001, "box_mapping"),
+        read_table(spark, sf0001, "positions"))), "reporting_date")
+    assert found and not any(re.search(r"\b(met|cps|rpr)#", columns) for columns in found)
+
+
 def test_matches_of_one_large_cell_come_from_many_tasks(spark, sf0001, monkeypatch):
     monkeypatch.setattr(matching, "PART_ROWS", 20, raising=False)
     mapping = read_table(spark, sf0001, "box_mapping").where("boxc = 'FRbox1'").limit(1).select(*FULL.dimensions).na.fill("x0")

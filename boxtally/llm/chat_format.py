@@ -81,17 +81,27 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     """What a reader of the formatted conversations gets back, as digests to compare with the source.
 
     Per conversation: conv_id, n_turns, turns_sha256 (role, line break, text, line
-    break per turn), loss_chars and loss_sha256 (all trained text), formatted_chars.
+    break per turn), loss_chars and loss_sha256 (all trained text), formatted_chars,
+    n_examples and context_chars.  The last two and all trained text come from the
+    written-out examples, one per reply, each with every turn before it.
     """
     texts = conversation_texts(format_turns(conversations))
+    examples = example_texts(texts).select(F.col("conv_id").alias("example_of"), "position", rearmed(F.col("reply")).alias("reply"),
+                                           F.char_length("context").cast("long").alias("context_chars"))
+    learned = examples.groupBy("example_of").agg(
+        F.array_sort(F.collect_list(F.struct("position", "reply"))).alias("replies"),
+        F.count(F.lit(1)).alias("n_examples"), F.sum("context_chars").alias("context_chars"))
     # Nothing stands before the first turn's mark.
     turns = F.filter(F.split("text", TURN.replace("|", r"\|")), lambda t: t != "")
     read = F.transform(turns, lambda t: F.concat(
         F.url_decode(F.substring_index(t, "\n", 1)), F.lit("\n"),
         rearmed(F.regexp_extract(t, r"\A[^\n]*\n([\s\S]*)<\|im_end\|>\n\z", 1)), F.lit("\n")))
-    replies = F.transform("examples", lambda e: rearmed(span(F.col("text"), e["loss_start"], e["loss_end"])))
-    return texts.select("conv_id", F.char_length("text").cast("long").alias("formatted_chars"), read.alias("turns"),
-                        F.array_join(replies, "").alias("loss")).select(
+    none = F.lit(0).cast("long")
+    return texts.join(learned, F.col("conv_id").eqNullSafe(F.col("example_of")), "left").select(
+        "conv_id", F.char_length("text").cast("long").alias("formatted_chars"), read.alias("turns"),
+        F.coalesce(F.array_join("replies.reply", ""), F.lit("")).alias("loss"),
+        F.coalesce("n_examples", none).alias("n_examples"), F.coalesce("context_chars", none).alias("context_chars")).select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
-        F.char_length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars")
+        F.char_length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars",
+        "n_examples", "context_chars")

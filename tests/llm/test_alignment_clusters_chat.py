@@ -168,3 +168,11 @@ def test_every_reply_is_an_example_with_all_turns_before_it(spark):
         assert e.context.count("<|im_start|>") == e.position and e.context.endswith("<|im_start|>assistant\n")
     for text in whole.values():
         assert "[INST]" not in text and "</s>" not in text and text.count("<|im_start|>") == text.count("<|im_end|>")
+
+
+def test_digests_read_the_written_out_examples(spark):
+    contexts = {}
+    for e in example_texts(conversation_texts(format_turns(chats(spark)))).collect():
+        contexts.setdefault(e.conv_id, []).append(len(e.context))
+    got = {r.conv_id: (r.n_examples, r.context_chars) for r in chat_digests(chats(spark)).collect()}
+    assert got == {conv: (len(contexts.get(conv, [])), sum(contexts.get(conv, []))) for conv in in_order(CHATS)}

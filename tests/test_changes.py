@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from boxtally.operators.form_versions import version_changes
 from boxtally.operators.movements import aggregate_value_movements, box_movements
+from boxtally.operators.restatements import latest_cells
 from boxtally.profiles import MAPPING_DIMENSIONS
 
 JANUARY, FEBRUARY, APRIL = date(2025, 1, 31), date(2025, 2, 28), date(2025, 4, 30)
@@ -53,3 +54,17 @@ def test_versions_compare_by_number(spark):
         ("draft", "3.2", "A1"): ("changed", ["met"], ["y"]), ("draft", "3.2", "A2"): ("added", [], ["x", "y"]),
         ("3.2", "3.2.1", "A2"): ("changed", ["met"], ["x", "y"]),
         ("3.2.1", "3.10", "A2"): ("removed", [], ["x", "y"]), ("3.2.1", "3.10", "A3"): ("added", [], [])}
+
+
+def test_loads_that_tie_are_told_apart_by_their_dimensions(spark):
+    loads = [(1, "2025-02-01", 5, "m:1"), (1, "2025-02-01", 5, "m:2"), (1, "2025-02-01", 5, "m:2"), (1, "2025-01-31", 9, "m:3"),
+             (2, "2025-02-01", 7, None), (2, "2025-02-01", None, "m:9"), (3, "2025-02-01", 1, "m:2"), (3, "2025-02-01", 1, None)]
+    positions = spark.createDataFrame(loads, "position_id long, day string, n int, met string").select(
+        "position_id", F.to_timestamp("day").alias("loaded_at"), F.col("n").cast("decimal(18,2)").alias("sum_numeric_position"), "met",
+        F.lit(JANUARY).alias("reporting_date"), F.lit("BSOC").alias("bank_group"), F.lit("FR").alias("country"),
+        *[F.lit("x0").alias(d) for d in MAPPING_DIMENSIONS if d != "met"])
+    got = {}
+    for r in latest_cells(positions).collect():
+        amount, n = got.get(r.met, (0, 0))
+        got[r.met] = (amount + r.amount, n + r.n_rows)
+    assert got == {"m:2": (6, 2), None: (7, 1)}

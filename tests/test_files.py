@@ -102,6 +102,48 @@ def test_short_files_are_written_by_many_tasks(spark, monkeypatch):
     assert len({s.split("-")[1] for s in sources}) > 1
 
 
+class Mounted(FailsAt):
+    """A file system that is called mounted or not, and notes the folder that each file comes from."""
+
+    def __init__(self, files, scheme):
+        super().__init__(files, None)
+        self.scheme, self.folders = scheme, set()
+
+    def getUri(self):
+        return self
+
+    def getScheme(self):
+        return self.scheme
+
+    def rename(self, source, target):
+        self.folders.add(source.getParent().getName())
+        return self.files.rename(source, target)
+
+
+def test_files_are_equal_on_a_mounted_disk_and_elsewhere(spark, monkeypatch):
+    lines = [(n, line, text) for n in [*NAMES, None] for line, text in enumerate(["é£", None, "", "two\nlines", "end"])]
+    rows = spark.createDataFrame(lines, "name string, line int, content string").repartition(5)
+    found, folders = {}, {}
+    for scheme in ("file", "other"):
+        folder = scratch_path(spark, "mounted-test")
+        files, path = named_files.file_system(spark, folder)
+        monkeypatch.setattr(named_files, "file_system", lambda *_, f=Mounted(files, scheme), p=path: (f, p))
+        where = named_files.file_system(spark, folder)[0]
+        written = write_named_files(rows.where("name is not null"), folder, replace=True)
+        assert set(written) == set(NAMES) and all(written.values())
+        write_named_files(rows.where("name is null"), folder, replace=True)
+        assert not any(write_named_files(rows.where("name = '_x'"), folder, replace=False).values())
+        found[scheme], folders[scheme] = {}, where.folders
+        for name in visible(folder):
+            with open(os.path.join(local(folder), name), "rb") as file:
+                found[scheme][name] = file.read()
+        monkeypatch.undo()
+    assert found["file"] == found["other"] and len(found["file"]) == len(NAMES) + 1
+    assert set(found["file"].values()) == {"é£\n\n\ntwo\nlines\nend\n".encode()}
+    # On a mounted disk no folder is made per file.
+    assert len(folders["file"]) == 2 and len(folders["other"]) == len(NAMES) + 1
+
+
 def test_csv_records_equal_the_csv_module(spark):
     draw = random.Random(5)
     # Made-up cells: quotes, commas, line breaks, blanks, empty texts and NULLs.

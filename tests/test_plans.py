@@ -59,6 +59,15 @@ def test_matches_plan_has_no_nested_loops(spark, sf001):
     assert not any(op in text for op in SLOW_OR_UNBOUNDED)
 
 
+def test_matches_of_bare_codes_are_never_shuffled(spark, sf0001):
+    text = plan_text(aggregate_matches(
+        current_equations(read_table(spark, sf0001, "equations")), read_table(spark, sf0001, "box_mapping"),
+        read_table(spark, sf0001, "positions"), TEMPLATE, read_table(spark, sf0001, "bank_groups"))).split("===== Subqueries")[0]
+    # Steps are listed from the scans upwards, so these are the last join and all that follows it.
+    last = text[text.rindex(") SortMergeJoin"):]
+    assert "array_contains" in last and "Exchange" not in last
+
+
 def test_exploded_signatures_are_never_broadcast(spark, sf0001):
     # Stored signatures are small files, but many times larger once exploded.
     table = signature_table(current_equations(read_table(spark, sf0001, "equations")), read_table(spark, sf0001, "box_mapping"), FULL)
